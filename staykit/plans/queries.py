@@ -83,3 +83,310 @@ def source_mix(spark, location):
 
 def revenue_trend(spark, location):
     return K.revenue_trend(kpis_of(_stores(spark, location)), REPORT_MONTH, 13)
+
+
+# ------------------------------------------------------------------ P&L
+
+def read_hotels_with_defaults(spark, location):
+    from staykit.sources.tables import read_hotels_with_defaults
+    return read_hotels_with_defaults(spark, location)
+
+
+def active_properties(spark, location):
+    from staykit.operators.owners import active_properties as op
+    return op(_stores(spark, location).hotels)
+
+
+def estimated_ota_fees(spark, location):
+    from staykit.operators.pnl import estimated_ota_fees as op
+    return op(K.monthly_source_mix(segments_of(_stores(spark, location))))
+
+
+def turnover_costs(spark, location):
+    from staykit.operators.pnl import turnover_costs as op
+    s = _stores(spark, location)
+    return op(kpis_of(s), s.hotels)
+
+
+def expenses_by_category(spark, location):
+    from staykit.operators.pnl import expenses_by_category as op
+    return op(_stores(spark, location).expenses)
+
+
+def pnl_of(s: Stores, targets: DataFrame, kpis: DataFrame | None = None,
+           mix: DataFrame | None = None) -> DataFrame:
+    from staykit.operators import pnl as P
+    kpis = kpis_of(s) if kpis is None else kpis
+    mix = K.monthly_source_mix(segments_of(s)) if mix is None else mix
+    return P.owner_pnl(targets, kpis, P.estimated_ota_fees(mix), P.turnover_costs(kpis, s.hotels),
+                       P.expenses_by_category(s.expenses), s.hotels)
+
+
+def owner_pnl(spark, location):
+    s = _stores(spark, location)
+    return pnl_of(s, default_targets(s))
+
+
+def ledger_pnl(spark, location):
+    from staykit.operators.pnl import ledger_pnl as op
+    s = _stores(spark, location)
+    return op(kpis_of(s), s.expenses, s.hotels, REPORT_MONTH)
+
+
+# ------------------------------------------------------------------ report pack
+
+def pack_of(s: Stores, targets: DataFrame) -> DataFrame:
+    from staykit.operators import packs as PK
+    kpis = kpis_of(s)
+    mix = K.monthly_source_mix(segments_of(s))
+    periods = PK.target_periods(targets).select("property_id", F.col("period_month").alias("month"))
+    pnl = pnl_of(s, periods, kpis, mix)
+    return PK.comparison_pack(targets, kpis, pnl, K.alos(s.reservations),
+                              K.source_mix(mix, targets))
+
+
+def comparison_pack(spark, location):
+    s = _stores(spark, location)
+    return pack_of(s, default_targets(s))
+
+
+def kpi_deltas(spark, location):
+    from staykit.operators.packs import kpi_deltas as op
+    s = _stores(spark, location)
+    return op(pack_of(s, default_targets(s)))
+
+
+# ------------------------------------------------------------------ owner dashboard
+
+def user_access(spark, location):
+    from staykit.operators.owners import user_access as op
+    s = _stores(spark, location)
+    return op(s.app_users, s.owner_access, s.hotels)
+
+
+def kpi_overview(spark, location):
+    from staykit.operators.owners import kpi_overview as op
+    return op(kpis_of(_stores(spark, location)), AS_OF)
+
+
+def owner_kpi_view(spark, location):
+    from staykit.operators import owners as O
+    s = _stores(spark, location)
+    return O.owner_kpi_view(O.kpi_overview(kpis_of(s), AS_OF),
+                            O.user_access(s.app_users, s.owner_access, s.hotels))
+
+
+def list_reservations(spark, location):
+    from staykit.operators.owners import list_reservations as op
+    return op(_stores(spark, location).reservations, dt.date(2025, 3, 15), dt.date(2025, 8, 15))
+
+
+def property_catalog(spark, location):
+    from staykit.operators.owners import property_catalog as op
+    return op(_stores(spark, location).hotels)
+
+
+# ------------------------------------------------------------------ report datasets
+
+def targets_of(s: Stores, test_mode: bool = False) -> DataFrame:
+    from staykit.operators.reports import report_targets as op
+    return op(s.hotels, kpis_of(s), AS_OF, None, test_mode)
+
+
+def report_targets(spark, location):
+    return targets_of(_stores(spark, location))
+
+
+def report_cards(spark, location):
+    from staykit.operators.packs import kpi_deltas as deltas
+    from staykit.operators.reports import report_cards as op
+    s = _stores(spark, location)
+    t = targets_of(s)
+    pack = pack_of(s, t)
+    return op(t, pack, deltas(pack))
+
+
+def statement_lines(spark, location):
+    from staykit.operators.reports import statement_lines as op
+    s = _stores(spark, location)
+    t = targets_of(s)
+    return op(t, pnl_of(s, t))
+
+
+def top_sources(spark, location):
+    from staykit.operators.reports import top_sources as op
+    s = _stores(spark, location)
+    t = targets_of(s)
+    return op(t, K.source_mix(K.monthly_source_mix(segments_of(s)), t))
+
+
+def commentary_payload(spark, location):
+    from staykit.operators.reports import commentary_payload as op
+    from staykit.operators.reports import top_sources as top
+    s = _stores(spark, location)
+    t = targets_of(s)
+    mix_rows = K.source_mix(K.monthly_source_mix(segments_of(s)), t)
+    return op(t, pack_of(s, t), top(t, mix_rows))
+
+
+def attach_commentary(spark, location):
+    from staykit.operators.reports import attach_commentary as op
+    s = _stores(spark, location)
+    return op(targets_of(s), s.commentary_drafts)
+
+
+def report_outbox(spark, location):
+    from staykit.operators.reports import report_outbox as op
+    return op(targets_of(_stores(spark, location)))
+
+
+def report_history(spark, location):
+    from staykit.operators.reports import report_history as op
+    return op(_stores(spark, location).monthly_reports)
+
+
+# ------------------------------------------------------------------ revenue dashboard
+
+def mtd_summary(spark, location):
+    from staykit.operators.revenue import mtd_summary as op
+    return op(_stores(spark, location).reservations, AS_OF)
+
+
+def pace_forecast(spark, location):
+    from staykit.operators.revenue import pace_forecast as op
+    return op(_stores(spark, location).reservations, AS_OF)
+
+
+def ota_leakage(spark, location):
+    from staykit.operators.revenue import ota_leakage as op
+    return op(_stores(spark, location).reservations, AS_OF)
+
+
+def forward_revenue(spark, location):
+    from staykit.operators.revenue import forward_revenue as op
+    return op(_stores(spark, location).reservations, AS_OF)
+
+
+def revenue_headline(spark, location):
+    from staykit.operators.revenue import headline_figures as op
+    return op(_stores(spark, location).reservations, AS_OF)
+
+
+def unsold_alerts(spark, location):
+    from staykit.operators.revenue import unsold_alerts as op
+    s = _stores(spark, location)
+    return op(s.reservations, s.hotels, AS_OF)
+
+
+def direct_share_alerts(spark, location):
+    from staykit.operators.revenue import direct_share_alerts as op
+    s = _stores(spark, location)
+    return op(s.reservations, s.hotels, AS_OF)
+
+
+def alert_feed(spark, location):
+    from staykit.operators import revenue as R
+    s = _stores(spark, location)
+    return R.alert_feed(R.unsold_alerts(s.reservations, s.hotels, AS_OF),
+                        R.direct_share_alerts(s.reservations, s.hotels, AS_OF))
+
+
+def property_cards(spark, location):
+    from staykit.operators.revenue import property_cards as op
+    s = _stores(spark, location)
+    return op(s.reservations, s.hotels, AS_OF)
+
+
+# ------------------------------------------------------------------ pricing
+
+def baseline_rates(spark, location):
+    from staykit.operators.pricing import baseline_rates as op
+    return op(_stores(spark, location).reservations, AS_OF, 90)
+
+
+def forward_occupancy(spark, location):
+    from staykit.operators.pricing import forward_occupancy as op
+    s = _stores(spark, location)
+    return op(s.reservations, s.hotels, AS_OF, 60)
+
+
+def forward_occupancy_legacy(spark, location):
+    from staykit.operators.pricing import forward_occupancy as op
+    s = _stores(spark, location)
+    return op(s.reservations, s.hotels, AS_OF, 60, legacy=True)
+
+
+def recommendations_of(s: Stores, legacy: bool = False) -> DataFrame:
+    from staykit.operators import pricing as PR
+    return PR.price_recommendations(
+        PR.forward_occupancy(s.reservations, s.hotels, AS_OF, 60, legacy=legacy),
+        PR.baseline_rates(s.reservations, AS_OF, 90))
+
+
+def price_recommendations(spark, location):
+    return recommendations_of(_stores(spark, location))
+
+
+def price_recommendations_legacy(spark, location):
+    return recommendations_of(_stores(spark, location), legacy=True)
+
+
+def pricing_buckets(spark, location):
+    from staykit.operators.pricing import pricing_buckets as op
+    return op(recommendations_of(_stores(spark, location)))
+
+
+# ------------------------------------------------------------------ portfolio analyses
+
+def channel_mix(spark, location):
+    from staykit.operators.channels import channel_mix as op
+    return op(_stores(spark, location).reservations, AS_OF, 90)
+
+
+def channel_summary(spark, location):
+    from staykit.operators import channels as C
+    return C.channel_summary(C.channel_mix(_stores(spark, location).reservations, AS_OF, 90))
+
+
+def repeat_ota_guests(spark, location):
+    from staykit.operators.channels import repeat_ota_guests as op
+    return op(_stores(spark, location).reservations, 50)
+
+
+def revenue_matrix(spark, location):
+    from staykit.operators.channels import revenue_matrix as op
+    s = _stores(spark, location)
+    return op(kpis_of(s), s.hotels, AS_OF)
+
+
+def day_of_week_profile(spark, location):
+    from staykit.operators.channels import day_of_week_profile as op
+    return op(_stores(spark, location).reservations, AS_OF)
+
+
+def lead_time_distribution(spark, location):
+    from staykit.operators.channels import lead_time_distribution as op
+    return op(_stores(spark, location).reservations, AS_OF)
+
+
+def source_quality(spark, location):
+    from staykit.operators.channels import source_quality as op
+    return op(_stores(spark, location).reservations, AS_OF)
+
+
+# ------------------------------------------------------------------ sync runs
+
+def sync_run_log(spark, location):
+    from staykit.operators.runs import sync_run_log as op
+    return op(_stores(spark, location).sync_log)
+
+
+def last_successful_sync(spark, location):
+    from staykit.operators import runs as RU
+    return RU.last_successful_sync(RU.sync_run_log(_stores(spark, location).sync_log))
+
+
+def sync_status(spark, location):
+    from staykit.operators import runs as RU
+    s = _stores(spark, location)
+    return RU.sync_status(RU.sync_run_log(s.sync_log), s.reservations, 10)
