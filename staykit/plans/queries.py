@@ -390,3 +390,194 @@ def sync_status(spark, location):
     from staykit.operators import runs as RU
     s = _stores(spark, location)
     return RU.sync_status(RU.sync_run_log(s.sync_log), s.reservations, 10)
+
+
+# ------------------------------------------------------------------ ingest
+
+SYNCED_AT = dt.datetime(2025, 6, 15, 3, 0)
+
+
+def _pages(spark, location):
+    from staykit.sources.api_pages import read_api_pages
+    return read_api_pages(spark, location)
+
+
+def _records(spark, location):
+    from staykit.sources.api_pages import page_records
+    return page_records(_pages(spark, location))
+
+
+def _classified(spark, location):
+    from staykit.operators import ingest as I
+    return I.classify_reservations(I.backfill_records(_records(spark, location)))
+
+
+def _work_store(spark, job: str):
+    import uuid
+
+    from staykit.plans.store import SnapshotStore
+    from staykit.session import shared_dir
+    return SnapshotStore(spark, f"{shared_dir(spark)}/staykit/{job}/{uuid.uuid4().hex}")
+
+
+def parse_api_pages(spark, location):
+    from staykit.sources.api_pages import parse_api_pages as op
+    return op(_pages(spark, location))
+
+
+def api_page_errors(spark, location):
+    from staykit.sources.api_pages import api_page_errors as op
+    return op(_pages(spark, location))
+
+
+def backfill_totals(spark, location):
+    from staykit.operators.ingest import backfill_totals as op
+    return op(_records(spark, location))
+
+
+def normalize_rooms(spark, location):
+    from staykit.operators.ingest import normalize_rooms as op
+    return op(_records(spark, location), _stores(spark, location).hotels)
+
+
+def normalize_reservations(spark, location):
+    from staykit.operators import ingest as I
+    return I.normalize_reservations(_classified(spark, location)).select(*I.NORMALIZED_COLUMNS)
+
+
+def rejected_reservations(spark, location):
+    from staykit.operators.ingest import rejected_reservations as op
+    return op(_classified(spark, location))
+
+
+def _windowed(spark, location):
+    from staykit.operators import ingest as I
+    s = _stores(spark, location)
+    return I.sync_window(I.normalize_reservations(_classified(spark, location)), s.hotels,
+                         AS_OF, 365)
+
+
+def sync_window(spark, location):
+    return _windowed(spark, location).select(
+        "batch", "page", "position", "property_external_id", "property_id", "external_id",
+        "check_in", "modified_at")
+
+
+def resolve_units(spark, location):
+    from staykit.operators import ingest as I
+    s = _stores(spark, location)
+    n = I.normalize_reservations(_classified(spark, location))
+    return I.resolve_units(n, s.rooms).select(
+        "batch", "property_external_id", "page", "position", "external_id",
+        "room_external_id", "unit_id")
+
+
+def merge_units(spark, location):
+    from staykit.operators import ingest as I
+    from staykit.operators import merges as M
+    s = _stores(spark, location)
+    merged = M.merge_units(s.rooms, I.normalize_rooms(_records(spark, location), s.hotels))
+    store = _work_store(spark, "merge_units")
+    store.write(merged, "rooms", "merged")
+    store.publish({"rooms": "merged"}, key="merge_units")
+    return store.read("rooms").select("external_room_id", "property_id", "name",
+                                      "max_occupancy", "active")
+
+
+def merge_reservations(spark, location):
+    from staykit.operators import ingest as I
+    from staykit.operators import merges as M
+    s = _stores(spark, location)
+    incoming = I.resolve_units(_windowed(spark, location), s.rooms)
+    merged = M.merge_reservations(s.reservations, incoming, SYNCED_AT)
+    store = _work_store(spark, "merge_reservations")
+    store.write(merged, "reservations", "merged")
+    store.publish({"reservations": "merged"}, key="merge_reservations")
+    cols = [c for c in M.STORE_COLUMNS if c not in ("id", "payload")]
+    return store.read("reservations").select(*cols)
+
+
+def append_expenses(spark, location):
+    from staykit.operators import merges as M
+    s = _stores(spark, location)
+    store = _work_store(spark, "append_expenses")
+    store.append(M.invalid_expense_entries(s.expense_entries), "invalid_expense_entries")
+    store.write(M.append_expenses(s.expenses, s.expense_entries), "expenses", "appended")
+    store.publish({"expenses": "appended"}, key="append_expenses")
+    return store.read("expenses")
+
+
+def _integrity_tables(s: Stores) -> dict:
+    return {t: getattr(s, t) for t in ("hotels", "rooms", "reservations", "expenses",
+                                       "monthly_reports", "owner_access")}
+
+
+def constraint_violations(spark, location):
+    from staykit.operators.integrity import constraint_violations as op
+    return op(_integrity_tables(_stores(spark, location)))
+
+
+def cascade_deletes(spark, location):
+    """Purge offboarded properties (active exactly false) and retired units (active false)."""
+    from staykit.operators.integrity import CASCADE_TABLES
+    from staykit.operators.integrity import cascade_deletes as op
+    s = _stores(spark, location)
+    props = s.hotels.filter(F.col("active") == F.lit(False)).select("id")
+    units = s.rooms.filter(F.col("active") == F.lit(False)).select("id")
+    new, _ = op(_integrity_tables(s), props, units)
+    store = _work_store(spark, "cascade_deletes")
+    for t in CASCADE_TABLES:
+        store.write(new[t], t, "purged")
+    store.publish({t: "purged" for t in CASCADE_TABLES}, key="cascade_deletes")
+    written = {t: store.read(t) for t in CASCADE_TABLES}
+    return deletion_report(s, written)
+
+
+def deletion_report(s: Stores, written: dict) -> DataFrame:
+    from staykit.operators.integrity import CASCADE_TABLES
+    res_before = s.reservations.select("id", F.col("unit_id").alias("_u0"))
+    nulled = (written["reservations"].select("id", "unit_id")
+              .join(res_before, "id")
+              .select(F.count_if(F.col("unit_id").isNull() & F.col("_u0").isNotNull())).scalar())
+    spark = s.spark
+    parts = []
+    for t in CASCADE_TABLES:
+        before = getattr(s, t).select(F.count("*")).scalar()
+        after = written[t].select(F.count("*")).scalar()
+        parts.append(spark.range(1).select(
+            F.lit(t).alias("table_name"), (before - after).cast("long").alias("deleted"),
+            (nulled if t == "reservations" else F.lit(0)).cast("long").alias("nulled")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def refresh_kpis(spark, location):
+    from staykit.plans.kpi_refresh import refresh_kpis as job
+    s = _stores(spark, location)
+    return job(s.reservations, s.rooms, AS_OF, _work_store(spark, "refresh_kpis"))
+
+
+def _sync_job(spark, location, job_name):
+    from staykit.plans.sync import SyncJob
+    s = _stores(spark, location)
+    return SyncJob(spark, _work_store(spark, job_name), s.hotels, s.rooms, s.reservations)
+
+
+def daily_sync(spark, location):
+    from staykit.plans.sync import SYNC_COLUMNS
+    job = _sync_job(spark, location, "daily_sync")
+    store = job.run(_pages(spark, location))
+    job.refresh(AS_OF)
+    return store.select(*SYNC_COLUMNS)
+
+
+def streaming_sync(spark, location):
+    from staykit.plans.sync import SYNC_COLUMNS
+    from staykit.streaming.sync_stream import run_stream
+    job = _sync_job(spark, location, "streaming_sync")
+    # A glob with a character class names the single landed file exactly.
+    run_stream(spark, job, f"{location.rstrip('/')}/api_page[s].parquet",
+               f"{job.store.root}/_stream_checkpoint", as_of=AS_OF)
+    return job.reservations().select(*SYNC_COLUMNS)
