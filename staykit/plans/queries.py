@@ -581,3 +581,34 @@ def streaming_sync(spark, location):
     run_stream(spark, job, f"{location.rstrip('/')}/api_page[s].parquet",
                f"{job.store.root}/_stream_checkpoint", as_of=AS_OF)
     return job.reservations().select(*SYNC_COLUMNS)
+
+
+# ------------------------------------------------------------------ report and pricing jobs
+
+EMAILED_AT = dt.datetime(2025, 6, 15, 6, 0)
+
+
+def monthly_report_run(spark, location):
+    from staykit.plans.reporting import monthly_report_run as job
+    s = _stores(spark, location)
+    return job(_work_store(spark, "monthly_report_run"), s.hotels, s.rooms, s.reservations,
+               s.expenses, s.commentary_drafts, s.monthly_reports, AS_OF, emailed_at=EMAILED_AT)
+
+
+def merge_report_audit(spark, location):
+    from staykit.operators import reports as R
+    s = _stores(spark, location)
+    t = targets_of(s)
+    pack = pack_of(s, t)
+    incoming = R.audit_rows(t, R.attach_commentary(t, s.commentary_drafts), R.report_outbox(t),
+                            pack, EMAILED_AT)
+    store = _work_store(spark, "merge_report_audit")
+    store.write(R.merge_report_audit(s.monthly_reports, incoming), "monthly_reports", "merged")
+    store.publish({"monthly_reports": "merged"}, key="merge_report_audit")
+    return store.read("monthly_reports").select(*R.AUDIT_COLUMNS)
+
+
+def nightly_pricing(spark, location):
+    from staykit.plans.pricing_job import nightly_pricing as job
+    s = _stores(spark, location)
+    return job(_work_store(spark, "nightly_pricing"), s.reservations, s.hotels, AS_OF)
