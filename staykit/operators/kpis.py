@@ -12,6 +12,21 @@ KPI_COLUMNS = ["property_id", "month", "bookings", "room_nights_sold", "availabl
                "room_revenue", "ota_fees", "adr", "occupancy_rate", "revpar"]
 
 
+def channel_month_facts(segments: DataFrame) -> DataFrame:
+    """Segments rolled up per property, month and stored source.
+
+    Both the monthly KPIs and the channel mix are sums over this one
+    aggregate, so a plan that needs both shuffles the stay segments once
+    (Spark reuses the identical exchange).  Each segment is one booking in
+    one month, so ``segments`` summed over channels is the booking count.
+    """
+    return (segments.groupBy("property_id", "month", "source")
+            .agg(F.count("*").alias("segments"),
+                 F.sum("seg_nights").alias("nights"),
+                 F.sum("seg_revenue").alias("revenue"),
+                 F.sum("seg_fees").alias("fees")))
+
+
 def monthly_kpis(segments: DataFrame, available: DataFrame) -> DataFrame:
     """One row per property and month with sold nights.
 
@@ -20,17 +35,18 @@ def monthly_kpis(segments: DataFrame, available: DataFrame) -> DataFrame:
     before it meets the capacity table, so the join sees one row per
     property-month on each side.
     """
-    sold = (segments.groupBy("property_id", "month")
-            .agg(F.count("*").alias("bookings"),
-                 F.sum("seg_nights").alias("room_nights_sold"),
-                 F.sum("seg_revenue").cast(MONTH_SUM).alias("room_revenue"),
-                 F.sum("seg_fees").cast(MONTH_SUM).alias("ota_fees")))
+    sold = (channel_month_facts(segments).groupBy("property_id", "month")
+            .agg(F.sum("segments").alias("bookings"),
+                 F.sum("nights").alias("room_nights_sold"),
+                 F.sum("revenue").cast(MONTH_SUM).alias("room_revenue"),
+                 F.sum("fees").cast(MONTH_SUM).alias("ota_fees")))
     cap = available.select("property_id", "month", "available_room_nights")
     joined = sold.join(cap, ["property_id", "month"], "left")
     avail = F.coalesce(F.col("available_room_nights"), F.lit(0)).cast("long")
     rev = F.col("room_revenue").cast("double")
     return joined.select(
-        "property_id", "month", "bookings", "room_nights_sold",
+        "property_id", "month", F.col("bookings").cast("long").alias("bookings"),
+        F.col("room_nights_sold").cast("long").alias("room_nights_sold"),
         avail.alias("available_room_nights"), "room_revenue", "ota_fees",
         (rev / F.col("room_nights_sold")).alias("adr"),
         F.when(avail > 0, F.col("room_nights_sold") / avail).alias("occupancy_rate"),
@@ -40,10 +56,11 @@ def monthly_kpis(segments: DataFrame, available: DataFrame) -> DataFrame:
 
 def monthly_source_mix(segments: DataFrame) -> DataFrame:
     """Stay-night revenue and nights per property, month and channel as stored."""
-    return (segments.groupBy("property_id", "month",
-                             F.coalesce(F.col("source"), F.lit("direct")).alias("source"))
-            .agg(F.sum("seg_revenue").cast(MONTH_SUM).alias("revenue"),
-                 F.sum("seg_nights").alias("nights")))
+    return (channel_month_facts(segments)
+            .groupBy("property_id", "month",
+                     F.coalesce(F.col("source"), F.lit("direct")).alias("source"))
+            .agg(F.sum("revenue").cast(MONTH_SUM).alias("revenue"),
+                 F.sum("nights").cast("long").alias("nights")))
 
 
 def distinct_targets(targets: DataFrame) -> DataFrame:
