@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staykit.functions.exprs import is_true
+from staykit.functions.joins import broadcast_if_small
 from staykit.operators import ingest as I
 from staykit.operators import merges as M
 from staykit.plans.kpi_refresh import refresh_kpis
@@ -83,7 +84,8 @@ class SyncJob:
         self.store.append(api_page_errors(pages), "page_errors")
         active = self.hotels.filter(is_true(F.col("active"))).select(
             F.col("external_id").alias("property_external_id"))
-        records = page_records(pages).join(active, "property_external_id", "left_semi").persist()
+        records = page_records(pages).join(broadcast_if_small(active), "property_external_id",
+                                           "left_semi").persist()
         try:
             units = M.merge_units(self.rooms(), I.normalize_rooms(records, self.hotels))
             self.store.write(units, "rooms", key)
