@@ -13,6 +13,20 @@ from pyspark.sql import functions as F
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+FALSY_JSON = ("null", '""', "false", "[]", "{}")
+NUMERIC_ZERO = r"^-?0*\.?0*([eE][+-]?[0-9]+)?$"
+
+
+def truthy_json(v: Column) -> Column:
+    """Truthiness from the value's JSON text: one serialisation, no type switch.
+
+    Falsy: absent, null, "", false, [], {} and any spelling of numeric zero
+    (strings are quoted in JSON, so the string "0.00" is not a number here).
+    """
+    j = F.to_json(v)
+    return v.isNotNull() & ~j.isin(*FALSY_JSON) & ~F.regexp_like(j, F.lit(NUMERIC_ZERO))
+
+
 def field(rec: Column, path: str) -> Column:
     """The VARIANT at a JSON path ('$.a.b'); SQL NULL when the key is absent."""
     return F.try_variant_get(rec, path, "variant")
@@ -24,16 +38,7 @@ def is_json_null(v: Column) -> Column:
 
 def truthy(v: Column) -> Column:
     """Python-style truthiness of a VARIANT value (absent is falsy)."""
-    t = F.schema_of_variant(v)
-    numeric = t.isin(*NUMERIC_TYPES) | F.startswith(t, F.lit("DECIMAL"))
-    verdict = (F.when(t == "STRING", F.try_variant_get(v, "$", "string") != "")
-               .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-               .when(numeric, F.try_variant_get(v, "$", "double") != 0)
-               .when(F.startswith(t, F.lit("ARRAY")),
-                     F.size(F.try_variant_get(v, "$", "array<variant>")) > 0)
-               .when(F.startswith(t, F.lit("OBJECT")), t != "OBJECT<>")
-               .otherwise(F.lit(True)))
-    return v.isNotNull() & ~is_json_null(v) & F.coalesce(verdict, F.lit(False))
+    return truthy_json(v)
 
 
 def first_truthy(*values: Column) -> Column:
@@ -61,9 +66,8 @@ def as_number(v: Column) -> Column:
 
 
 def as_money(v: Column) -> Column:
-    t = F.schema_of_variant(v)
-    ok = (t == "STRING") | t.isin(*NUMERIC_TYPES) | F.startswith(t, F.lit("DECIMAL"))
-    text = F.when(ok, F.try_variant_get(v, "$", "string"))
+    """Numbers and numeric strings as decimal(12,2), half-up; anything else NULL."""
+    text = F.try_variant_get(v, "$", "string")
     return F.round(F.trim(text).try_cast("decimal(20,6)"), 2).try_cast("decimal(12,2)")
 
 
@@ -78,20 +82,6 @@ def as_timestamp(v: Column) -> Column:
     return F.try_to_timestamp(F.try_variant_get(v, "$", "string"))
 
 
-def truthy_typed(v: Column, t: Column) -> Column:
-    """``truthy`` given the value's precomputed ``schema_of_variant`` type."""
-    numeric = t.isin(*NUMERIC_TYPES) | F.startswith(t, F.lit("DECIMAL"))
-    verdict = (F.when(t == "STRING", F.try_variant_get(v, "$", "string") != "")
-               .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-               .when(numeric, F.try_variant_get(v, "$", "double") != 0)
-               .when(F.startswith(t, F.lit("ARRAY")),
-                     F.size(F.try_variant_get(v, "$", "array<variant>")) > 0)
-               .when(F.startswith(t, F.lit("OBJECT")), t != "OBJECT<>")
-               .when(t == "VOID", F.lit(False))
-               .otherwise(F.lit(True)))
-    return v.isNotNull() & F.coalesce(verdict, F.lit(False))
-
-
 def extract_fields(df, rec: str, paths: dict[str, str], extra: tuple[str, ...] = ()):
     """Add one VARIANT column per JSON path, plus ``<name>__ok`` truthiness flags.
 
@@ -102,10 +92,7 @@ def extract_fields(df, rec: str, paths: dict[str, str], extra: tuple[str, ...] =
     r = F.col(rec)
     s1 = df.select("*", *[field(r, p).alias(n) for n, p in paths.items()])
     names = list(paths) + list(extra)
-    s2 = s1.select("*", *[F.schema_of_variant(F.col(n)).alias(f"{n}__type") for n in names])
-    s3 = s2.select("*", *[truthy_typed(F.col(n), F.col(f"{n}__type")).alias(f"{n}__ok")
-                          for n in names])
-    return s3.drop(*[f"{n}__type" for n in names])
+    return s1.select("*", *[truthy_json(F.col(n)).alias(f"{n}__ok") for n in names])
 
 
 def pick(*names: str) -> Column:

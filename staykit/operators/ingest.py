@@ -117,37 +117,49 @@ RESERVATION_PATHS = {
 
 def _reservation_fields(b: DataFrame) -> DataFrame:
     f = extract_fields(b, "rec", RESERVATION_PATHS, extra=("grand_v", "total_v"))
+    # Resolve every alias chain once into its own column, then convert.
+    chains = f.select(
+        "batch", "page", "position", "property_external_id", "rec", "_rid", "_status", "_first",
+        "_last", "_comm", "_comm_total", "_clean", "_currency",
+        pick(*[f"_ci{i}" for i in range(len(CHECK_IN_ALIASES))]).alias("_ci"),
+        pick(*[f"_co{i}" for i in range(len(CHECK_OUT_ALIASES))]).alias("_co"),
+        pick("_src_name", "_src").alias("_source"),
+        pick("_status").alias("_status_v"),
+        pick("_guest").alias("_guest_v"),
+        pick("grand_v", "_total_rev", "_room_rev", "total_v").alias("_gross"),
+        pick("grand_v", "total_v", "_balance").alias("_net"),
+        pick("_created", "_booked").alias("_booked_v"),
+        pick("_dmod", "_mod").alias("_mod_v"),
+        pick("_room", "_assigned_room").alias("_room_v"))
     rid = F.col("_rid")
-    ci = pick(*[f"_ci{i}" for i in range(len(CHECK_IN_ALIASES))])
-    co = pick(*[f"_co{i}" for i in range(len(CHECK_OUT_ALIASES))])
-    is_obj = F.startswith(F.schema_of_variant(F.col("_comm")), F.lit("OBJECT"))
+    is_obj = F.startswith(F.to_json(F.col("_comm")), F.lit("{"))
     zero = F.lit(0).cast("decimal(12,2)")
     commission = (F.when(~F.coalesce(is_obj, F.lit(False)), zero)
                   .when(F.col("_comm_total").isNull(), zero)
                   .otherwise(as_money(F.col("_comm_total"))))
     first_name = F.coalesce(as_text(F.col("_first")), F.lit(""))
     last_name = F.coalesce(as_text(F.col("_last")), F.lit(""))
-    guest = F.coalesce(as_text(pick("_guest")), F.concat(first_name, F.lit(" "), last_name))
-    return f.select(
+    guest = F.coalesce(as_text(F.col("_guest_v")), F.concat(first_name, F.lit(" "), last_name))
+    rid_text = as_text(rid)
+    return chains.select(
         "batch", "page", "position", "property_external_id",
-        as_text(rid).alias("external_id"),
-        (rid.isNull() | is_json_null(rid) | (F.coalesce(as_text(rid), F.lit("")) == "")).alias("_no_id"),
-        (ci.isNull() | co.isNull()).alias("_no_dates"),
-        as_iso_date(ci).alias("check_in"), as_iso_date(co).alias("check_out"),
+        rid_text.alias("external_id"),
+        (rid.isNull() | is_json_null(rid) | (F.coalesce(rid_text, F.lit("")) == "")).alias("_no_id"),
+        (F.col("_ci").isNull() | F.col("_co").isNull()).alias("_no_dates"),
+        as_iso_date(F.col("_ci")).alias("check_in"), as_iso_date(F.col("_co")).alias("check_out"),
         as_text(F.col("_status")).alias("_raw_status"),
-        F.lower(F.coalesce(as_text(pick("_src_name", "_src")), F.lit("direct"))).alias("source"),
-        F.lower(F.coalesce(as_text(pick("_status")), F.lit(""))).alias("status"),
+        F.lower(F.coalesce(as_text(F.col("_source")), F.lit("direct"))).alias("source"),
+        F.lower(F.coalesce(as_text(F.col("_status_v")), F.lit(""))).alias("status"),
         guest.alias("guest_name"),
-        F.coalesce(as_money(pick("grand_v", "_total_rev", "_room_rev", "total_v")), zero)
-        .alias("gross_amount"),
-        F.coalesce(as_money(pick("grand_v", "total_v", "_balance")), zero).alias("net_amount"),
+        F.coalesce(as_money(F.col("_gross")), zero).alias("gross_amount"),
+        F.coalesce(as_money(F.col("_net")), zero).alias("net_amount"),
         commission.alias("ota_commission"),
         F.when(F.col("_clean").isNull(), zero).otherwise(as_money(F.col("_clean")))
         .alias("cleaning_fee_charged"),
         as_text(F.col("_currency")).alias("currency"),
-        as_timestamp(pick("_created", "_booked")).alias("booked_at"),
-        as_timestamp(pick("_dmod", "_mod")).alias("modified_at"),
-        as_text(pick("_room", "_assigned_room")).alias("room_external_id"),
+        as_timestamp(F.col("_booked_v")).alias("booked_at"),
+        as_timestamp(F.col("_mod_v")).alias("modified_at"),
+        as_text(F.col("_room_v")).alias("room_external_id"),
         F.to_json(F.col("rec")).alias("payload"),
     )
 

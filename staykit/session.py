@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every staykit job relies on: UTC dates for booked_at, AQE for
-# runtime broadcast / skew handling, and no web UI.
+# runtime broadcast / skew handling, bounded optimizer work, and no web UI.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Constraint inference over the ingest plans' long alias chains (dozens of
+    # JSON fields, each tested and picked) grows exponentially in the optimizer;
+    # the inferred filters are worth nothing there.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -30,10 +34,17 @@ def build_session(master: str | None = None, app_name: str = "staykit",
     for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    apply_sql_settings(spark)
     return spark
 
 
+def apply_sql_settings(spark: SparkSession) -> None:
+    """Apply the runtime SQL settings to an existing session."""
+    for key, value in SESSION_SETTINGS.items():
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; jobs write their snapshots here."""
     path = spark.conf.get("spark.checkpoint.dir", None)

@@ -50,13 +50,17 @@ def page_records(pages: DataFrame) -> DataFrame:
 
     Columns: batch, endpoint, property_external_id, page, position, rec (VARIANT).
     An array gives one row per element; an object (detail lookup) one row at
-    position 0; absent, null or empty data gives none.
+    position 0; absent, null or empty data gives none.  Unreadable and failed
+    pages explode to nothing rather than being filtered, so the body is parsed
+    exactly once (a filter on the parsed value would be pushed below the parse
+    and evaluate it again).
     """
-    p = _parsed(pages).filter(F.col("_v").isNotNull() & ~F.col("_failed"))
+    p = _parsed(pages)
+    ok = F.col("_v").isNotNull() & ~F.col("_failed")
     data = F.try_variant_get(F.col("_v"), "$.data", "variant")
     as_array = F.try_variant_get(F.col("_v"), "$.data", "array<variant>")
-    is_object = F.startswith(F.schema_of_variant(data), F.lit("OBJECT"))
-    items = F.when(as_array.isNotNull(), as_array).when(is_object, F.array(data))
+    is_object = F.startswith(F.to_json(data), F.lit("{"))
+    items = F.when(ok & as_array.isNotNull(), as_array).when(ok & is_object, F.array(data))
     return p.select(*PAGE_KEYS, F.posexplode(items).alias("position", "rec")) \
         .withColumn("position", F.col("position").cast("int"))
 
