@@ -31,10 +31,6 @@ FIRST_COLUMN = {"hotels": "id", "rooms": "id", "reservations": "id", "expenses":
                 "monthly_reports": "id", "owner_access": "user_id"}
 
 
-def _text(c: Column) -> Column:
-    return F.when(F.typeof(c) == "date", F.date_format(c, "yyyy-MM-dd")).otherwise(c.cast("string"))
-
-
 def _as_text(df: DataFrame, col: str) -> Column:
     dtype = dict(df.dtypes)[col]
     if dtype == "date":

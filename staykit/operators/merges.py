@@ -110,13 +110,20 @@ def expense_entry_problem(categories=rules.EXPENSE_CATEGORIES) -> Column:
 
 def invalid_expense_entries(entries: DataFrame) -> DataFrame:
     """Entries that fail validation, once per entry_id, with the failed rule."""
-    return entries.withColumn("problem", expense_entry_problem()) \
-        .filter(F.col("problem").isNotNull()).dropDuplicates(["entry_id"])
+    return _one_per_entry(entries.withColumn("problem", expense_entry_problem())
+                          .filter(F.col("problem").isNotNull()))
+
+
+def _one_per_entry(entries: DataFrame) -> DataFrame:
+    """One row per entry_id: the smallest by its columns, so reruns pick the same one."""
+    rest = [c for c in entries.columns if c != "entry_id"]
+    return (entries.groupBy("entry_id").agg(F.min(F.struct(*rest)).alias("_e"))
+            .select("entry_id", *[F.col(f"_e.{c}").alias(c) for c in rest]))
 
 
 def append_expenses(current: DataFrame, entries: DataFrame) -> DataFrame:
     """Current expenses plus each valid, not yet recorded entry once."""
-    valid = entries.filter(expense_entry_problem().isNull()).dropDuplicates(["entry_id"])
+    valid = _one_per_entry(entries.filter(expense_entry_problem().isNull()))
     new = valid.select(F.col("entry_id").alias("id"), "property_id",
                        month_start(F.col("month")).alias("month"), "category", "amount", "note",
                        "created_by", "created_at")

@@ -524,33 +524,12 @@ def cascade_deletes(spark, location):
     s = _stores(spark, location)
     props = s.hotels.filter(F.col("active") == F.lit(False)).select("id")
     units = s.rooms.filter(F.col("active") == F.lit(False)).select("id")
-    new, _ = op(_integrity_tables(s), props, units)
+    new, report = op(_integrity_tables(s), props, units)
     store = _work_store(spark, "cascade_deletes")
     for t in CASCADE_TABLES:
         store.write(new[t], t, "purged")
     store.publish({t: "purged" for t in CASCADE_TABLES}, key="cascade_deletes")
-    written = {t: store.read(t) for t in CASCADE_TABLES}
-    return deletion_report(s, written)
-
-
-def deletion_report(s: Stores, written: dict) -> DataFrame:
-    from staykit.operators.integrity import CASCADE_TABLES
-    res_before = s.reservations.select("id", F.col("unit_id").alias("_u0"))
-    nulled = (written["reservations"].select("id", "unit_id")
-              .join(res_before, "id")
-              .select(F.count_if(F.col("unit_id").isNull() & F.col("_u0").isNotNull())).scalar())
-    spark = s.spark
-    parts = []
-    for t in CASCADE_TABLES:
-        before = getattr(s, t).select(F.count("*")).scalar()
-        after = written[t].select(F.count("*")).scalar()
-        parts.append(spark.range(1).select(
-            F.lit(t).alias("table_name"), (before - after).cast("long").alias("deleted"),
-            (nulled if t == "reservations" else F.lit(0)).cast("long").alias("nulled")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return report
 
 
 def refresh_kpis(spark, location):
