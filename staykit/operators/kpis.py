@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staykit.functions.exprs import as_date, month_label_short, month_start, realised
@@ -93,9 +93,17 @@ def month_kpis(kpis: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def alos(res: DataFrame) -> DataFrame:
-    """Mean nights of realised stays by property and check-in month, 2 dp half-up."""
+def alos(res: DataFrame, first_month: Column | None = None,
+         last_month: Column | None = None) -> DataFrame:
+    """Mean nights of realised stays by property and check-in month, 2 dp half-up.
+
+    ``first_month`` / ``last_month`` (inclusive) limit it to those check-in months.
+    """
     r = res.filter(realised(F.col("status")))
+    if first_month is not None:
+        r = r.filter(F.col("check_in") >= first_month)
+    if last_month is not None:
+        r = r.filter(F.col("check_in") < F.add_months(last_month, 1))
     g = r.groupBy("property_id", month_start(F.col("check_in")).alias("month")).agg(
         F.count("*").alias("stays"),
         F.sum(F.col("nights").cast("long")).alias("_n"))

@@ -42,20 +42,35 @@ def unit_nights(res: DataFrame, statuses=rules.REALISED_STATUSES) -> DataFrame:
     )
 
 
-def stay_month_segments(res: DataFrame, statuses=rules.REALISED_STATUSES) -> DataFrame:
+def stay_month_segments(res: DataFrame, statuses=rules.REALISED_STATUSES,
+                        first_month: Column | None = None,
+                        last_month: Column | None = None) -> DataFrame:
     """One row per realised stay and calendar month it touches.
 
     Columns: reservation_id, property_id, source, month, seg_nights,
     seg_revenue, seg_fees (the sums of the nightly shares in that month).
+
+    ``first_month`` / ``last_month`` (month starts, inclusive) limit the
+    segments to a window: only stays overlapping it are read (the date
+    comparisons reach the parquet scan) and each stay is cut to it, so a
+    report over one month never spreads the whole history.
     """
-    stays = _spreadable(res, statuses).select(
+    stays = _spreadable(res, statuses)
+    lo = month_start(F.col("check_in"))
+    hi = month_start(F.date_sub(F.col("check_out"), 1))
+    if first_month is not None:
+        stays = stays.filter(F.col("check_out") > first_month)
+        lo = F.greatest(lo, first_month)
+    if last_month is not None:
+        stays = stays.filter(F.col("check_in") < F.add_months(last_month, 1))
+        hi = F.least(hi, last_month)
+    stays = stays.select(
         F.col("id").alias("reservation_id"), "property_id", "source", "check_in", "check_out",
         nightly_share(F.col("net_amount"), F.col("nights")).alias("rev_share"),
         nightly_share(F.col("ota_commission"), F.col("nights")).alias("fee_share"),
+        lo.alias("_lo"), hi.alias("_hi"),
     )
-    months = F.sequence(month_start(F.col("check_in")),
-                        month_start(F.date_sub(F.col("check_out"), 1)),
-                        F.expr("INTERVAL 1 MONTH"))
+    months = F.sequence(F.col("_lo"), F.col("_hi"), F.expr("INTERVAL 1 MONTH"))
     seg = stays.select("*", F.explode(months).alias("month"))
     n = F.datediff(F.least(F.col("check_out"), F.add_months(F.col("month"), 1)),
                    F.greatest(F.col("check_in"), F.col("month")))

@@ -112,8 +112,8 @@ def pricing_buckets(recs: DataFrame) -> DataFrame:
         F.count("*").alias("property_nights"),
         F.count_distinct("property_id").alias("properties"),
         F.min("night").alias("first_night"), F.max("night").alias("last_night"))
-    spark = recs.sparkSession
-    names = spark.createDataFrame([(b,) for b in rules.PRICING_BUCKETS], "bucket string")
+    names = recs.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(b) for b in rules.PRICING_BUCKETS])).alias("bucket"))
     j = names.join(g, "bucket", "left")
     return j.select("bucket",
                     F.coalesce(F.col("property_nights"), F.lit(0)).cast("long").alias("property_nights"),

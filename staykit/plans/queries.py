@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staykit.functions.exprs import is_true
+from staykit.functions.exprs import as_date, is_true
 from staykit.operators import kpis as K
 from staykit.operators import nights as N
 from staykit.sources.tables import Stores
@@ -29,12 +29,26 @@ def _stores(spark: SparkSession, location: str) -> Stores:
 
 # ------------------------------------------------------------------ KPI core
 
-def segments_of(s: Stores) -> DataFrame:
-    return N.stay_month_segments(s.reservations)
+def segments_of(s: Stores, window: tuple | None = None) -> DataFrame:
+    """Stay-month segments, all months or only those of ``window`` (first, last)."""
+    first, last = window if window is not None else (None, None)
+    return N.stay_month_segments(s.reservations, first_month=first, last_month=last)
 
 
-def kpis_of(s: Stores, as_of=AS_OF, legacy: bool = False) -> DataFrame:
-    return K.monthly_kpis(segments_of(s), N.available_room_nights(s.rooms, as_of, legacy))
+def kpis_of(s: Stores, as_of=AS_OF, legacy: bool = False, window: tuple | None = None) -> DataFrame:
+    return K.monthly_kpis(segments_of(s, window), N.available_room_nights(s.rooms, as_of, legacy))
+
+
+def report_window() -> tuple:
+    """The report month alone: what targets, P&L and channel ranks read."""
+    m = as_date(REPORT_MONTH)
+    return m, m
+
+
+def pack_window() -> tuple:
+    """The report month and the year before it: what comparison packs and trends read."""
+    from staykit.plans.reporting import pack_window as window
+    return window(as_date(REPORT_MONTH))
 
 
 def default_targets(s: Stores, month=REPORT_MONTH) -> DataFrame:
@@ -69,7 +83,7 @@ def monthly_source_mix(spark, location):
 
 def month_kpis(spark, location):
     s = _stores(spark, location)
-    return K.month_kpis(kpis_of(s), default_targets(s))
+    return K.month_kpis(kpis_of(s, window=report_window()), default_targets(s))
 
 
 def alos(spark, location):
@@ -78,11 +92,11 @@ def alos(spark, location):
 
 def source_mix(spark, location):
     s = _stores(spark, location)
-    return K.source_mix(K.monthly_source_mix(segments_of(s)), default_targets(s))
+    return K.source_mix(K.monthly_source_mix(segments_of(s, report_window())), default_targets(s))
 
 
 def revenue_trend(spark, location):
-    return K.revenue_trend(kpis_of(_stores(spark, location)), REPORT_MONTH, 13)
+    return K.revenue_trend(kpis_of(_stores(spark, location), window=pack_window()), REPORT_MONTH, 13)
 
 
 # ------------------------------------------------------------------ P&L
@@ -114,10 +128,12 @@ def expenses_by_category(spark, location):
 
 
 def pnl_of(s: Stores, targets: DataFrame, kpis: DataFrame | None = None,
-           mix: DataFrame | None = None) -> DataFrame:
+           mix: DataFrame | None = None, window: tuple | None = None) -> DataFrame:
+    """Owner P&L of the targets; ``window`` must hold every target month."""
     from staykit.operators import pnl as P
-    kpis = kpis_of(s) if kpis is None else kpis
-    mix = K.monthly_source_mix(segments_of(s)) if mix is None else mix
+    window = report_window() if window is None else window
+    kpis = kpis_of(s, window=window) if kpis is None else kpis
+    mix = K.monthly_source_mix(segments_of(s, window)) if mix is None else mix
     return P.owner_pnl(targets, kpis, P.estimated_ota_fees(mix), P.turnover_costs(kpis, s.hotels),
                        P.expenses_by_category(s.expenses), s.hotels)
 
@@ -137,11 +153,12 @@ def ledger_pnl(spark, location):
 
 def pack_of(s: Stores, targets: DataFrame) -> DataFrame:
     from staykit.operators import packs as PK
-    kpis = kpis_of(s)
-    mix = K.monthly_source_mix(segments_of(s))
+    window = pack_window()
+    kpis = kpis_of(s, window=window)
+    mix = K.monthly_source_mix(segments_of(s, window))
     periods = PK.target_periods(targets).select("property_id", F.col("period_month").alias("month"))
     pnl = pnl_of(s, periods, kpis, mix)
-    return PK.comparison_pack(targets, kpis, pnl, K.alos(s.reservations),
+    return PK.comparison_pack(targets, kpis, pnl, K.alos(s.reservations, *window),
                               K.source_mix(mix, targets))
 
 
@@ -190,7 +207,7 @@ def property_catalog(spark, location):
 
 def targets_of(s: Stores, test_mode: bool = False) -> DataFrame:
     from staykit.operators.reports import report_targets as op
-    return op(s.hotels, kpis_of(s), AS_OF, None, test_mode)
+    return op(s.hotels, kpis_of(s, window=report_window()), AS_OF, None, test_mode)
 
 
 def report_targets(spark, location):
@@ -217,7 +234,7 @@ def top_sources(spark, location):
     from staykit.operators.reports import top_sources as op
     s = _stores(spark, location)
     t = targets_of(s)
-    return op(t, K.source_mix(K.monthly_source_mix(segments_of(s)), t))
+    return op(t, K.source_mix(K.monthly_source_mix(segments_of(s, report_window())), t))
 
 
 def commentary_payload(spark, location):
@@ -225,7 +242,7 @@ def commentary_payload(spark, location):
     from staykit.operators.reports import top_sources as top
     s = _stores(spark, location)
     t = targets_of(s)
-    mix_rows = K.source_mix(K.monthly_source_mix(segments_of(s)), t)
+    mix_rows = K.source_mix(K.monthly_source_mix(segments_of(s, report_window())), t)
     return op(t, pack_of(s, t), top(t, mix_rows))
 
 

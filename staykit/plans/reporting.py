@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staykit.operators import kpis as K
@@ -23,10 +23,21 @@ from staykit.operators import reports as R
 from staykit.plans.store import SnapshotStore
 
 
+def pack_window(month: Column) -> tuple[Column, Column]:
+    """Months a pack for ``month`` reads: the year before it through the month itself."""
+    return F.add_months(month, -(PK.TREND_MONTHS - 1)), month
+
+
 def build_pack(res: DataFrame, rooms: DataFrame, hotels: DataFrame, expenses: DataFrame,
-               targets: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(pack, owner P&L of the target months, ranked channel rows of the targets)."""
-    segments = N.stay_month_segments(res)
+               targets: DataFrame, as_of,
+               window: tuple[Column, Column] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(pack, owner P&L of the target months, ranked channel rows of the targets).
+
+    ``window`` (first, last month) must hold every target month and the year
+    before each; only stays in it are spread.
+    """
+    first, last = window if window is not None else (None, None)
+    segments = N.stay_month_segments(res, first_month=first, last_month=last)
     kpis = K.monthly_kpis(segments, N.available_room_nights(rooms, as_of))
     mix = K.monthly_source_mix(segments)
     periods = PK.target_periods(targets).select("property_id",
@@ -36,7 +47,7 @@ def build_pack(res: DataFrame, rooms: DataFrame, hotels: DataFrame, expenses: Da
     manual = P.expenses_by_category(expenses)
     pnl = P.owner_pnl(periods, kpis, fees, turnover, manual, hotels)
     mix_rows = K.source_mix(mix, targets)
-    pack = PK.comparison_pack(targets, kpis, pnl, K.alos(res), mix_rows)
+    pack = PK.comparison_pack(targets, kpis, pnl, K.alos(res, first, last), mix_rows)
     return pack, pnl, mix_rows
 
 
@@ -49,12 +60,13 @@ def monthly_report_run(store: SnapshotStore, hotels: DataFrame, rooms: DataFrame
                        url_prefix: str = "https://files.example/monthly-reports/") -> DataFrame:
     spark = store.spark
     run = (month and str(month)) or str(as_of)
-    segments = N.stay_month_segments(res)
+    m = R.report_month(as_of, month)
+    segments = N.stay_month_segments(res, first_month=m, last_month=m)
     kpis = K.monthly_kpis(segments, N.available_room_nights(rooms, as_of))
     store.write(R.report_targets(hotels, kpis, as_of, month, test_mode), "report_targets", run)
     targets = spark.read.parquet(store.path("report_targets", run))
 
-    pack, pnl, mix_rows = build_pack(res, rooms, hotels, expenses, targets, as_of)
+    pack, pnl, mix_rows = build_pack(res, rooms, hotels, expenses, targets, as_of, pack_window(m))
     store.write(pack, "comparison_pack", run)
     pack = spark.read.parquet(store.path("comparison_pack", run))
     store.write(pnl, "owner_pnl", run)

@@ -19,12 +19,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 LOG = "_published"
 LOG_SCHEMA = "table string, snapshot string, key string, published_at timestamp"
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few driver-side rows (log entries, run events) built in the JVM, one partition."""
+    st = T._parse_datatype_string(schema)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, st.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -48,8 +57,7 @@ class SnapshotStore:
     def publish(self, snapshots: dict[str, str], key: str) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(t, s, key, now) for t, s in snapshots.items()]
-        (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/{LOG}"))
+        literal_rows(self.spark, rows, LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/{LOG}")
 
     def log(self) -> DataFrame | None:
         try:

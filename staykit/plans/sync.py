@@ -28,7 +28,7 @@ from staykit.functions.joins import broadcast_if_small
 from staykit.operators import ingest as I
 from staykit.operators import merges as M
 from staykit.plans.kpi_refresh import refresh_kpis
-from staykit.plans.store import SnapshotStore
+from staykit.plans.store import SnapshotStore, literal_rows
 from staykit.sources.api_pages import api_page_errors, page_records
 
 RUN_EVENT_SCHEMA = ("run_id string, event_at timestamp, status string, records_upserted int, "
@@ -62,8 +62,8 @@ class SyncJob:
 
     def _event(self, run_id: str, status: str, count: int, error: str | None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.store.append(self.spark.createDataFrame([(run_id, now, status, count, error)],
-                                                     RUN_EVENT_SCHEMA).coalesce(1), "sync_log")
+        self.store.append(literal_rows(self.spark, [(run_id, now, status, count, error)],
+                                       RUN_EVENT_SCHEMA), "sync_log")
 
     def apply(self, pages: DataFrame, batch: int, key: str) -> bool:
         """Apply one pull's pages under ``key``; False when the key was applied before."""

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-
 from staykit.operators import integrity as G
 from staykit.operators import merges as M
 from staykit.schemas import struct_of
