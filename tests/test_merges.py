@@ -178,6 +178,14 @@ def test_merge_reservations_matches_row_by_row_rule(spark):
     assert ids["X9"] is not None and ids["X9"] != ids["x2"]
 
 
+def test_merge_reservations_same_with_a_shuffled_join(spark):
+    cur = spark.createDataFrame(CURRENT_BOOKINGS, struct_of("reservations"))
+    inc = spark.createDataFrame(INCOMING_BOOKINGS, BOOKING_IN)
+    small = M.merge_reservations(cur, inc, T0)
+    shuffled = M.merge_reservations(cur, inc, T0, max_broadcast_rows=0)
+    assert _rows(small, STORE) == _rows(shuffled, STORE)
+
+
 def test_merge_reservations_twice_changes_nothing(spark):
     cur = spark.createDataFrame(CURRENT_BOOKINGS, struct_of("reservations"))
     inc = spark.createDataFrame(INCOMING_BOOKINGS, BOOKING_IN)
