@@ -73,9 +73,11 @@ def as_money(v: Column) -> Column:
 
 def as_iso_date(v: Column) -> Column:
     """A 'yyyy-MM-dd' string as a date; NULL when it is not a valid calendar date."""
-    text = F.try_variant_get(v, "$", "string")
-    shaped = F.regexp_like(F.coalesce(text, F.lit("")), F.lit(r"^\d{4}-\d{2}-\d{2}$"))
-    return F.when(shaped, F.try_to_date(text, "yyyy-MM-dd"))
+    # The value is referenced once, so a filter on the date carries one copy of
+    # the alias chain behind it; a non-matching text extracts to '' (no date).
+    text = F.coalesce(F.try_variant_get(v, "$", "string"), F.lit(""))
+    shaped = F.regexp_extract(text, r"^(\d{4}-\d{2}-\d{2})$", 1)
+    return F.try_to_date(shaped, "yyyy-MM-dd")
 
 
 def as_timestamp(v: Column) -> Column:

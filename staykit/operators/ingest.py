@@ -180,15 +180,24 @@ def classify_reservations(backfilled: DataFrame) -> DataFrame:
         .withColumn("nights", F.datediff(F.col("check_out"), F.col("check_in")).cast("int"))
 
 
+def _storable() -> Column:
+    """reason IS NULL, stated on the typed dates (a missing chain gives no date).
+
+    Spark pushes this filter below the typed projection; this form repeats each
+    date chain once there instead of once per use inside ``reason``.
+    """
+    return ~F.col("_no_id") & F.col("check_in").isNotNull() & F.col("check_out").isNotNull()
+
+
 def normalize_reservations(classified: DataFrame) -> DataFrame:
     """Storable bookings (with room and payload kept for the merge)."""
-    return classified.filter(F.col("reason").isNull()).select(
+    return classified.filter(_storable()).select(
         *NORMALIZED_COLUMNS, "room_external_id", "payload")
 
 
 def rejected_reservations(classified: DataFrame) -> DataFrame:
     """Records that cannot be stored, with the first failing reason."""
-    return classified.filter(F.col("reason").isNotNull()).select(
+    return classified.filter(~_storable()).select(
         "batch", "property_external_id", "page", "position",
         F.when(~F.col("_no_id"), F.col("external_id")).alias("reservation_id"),
         F.col("_raw_status").alias("status"), "reason")
