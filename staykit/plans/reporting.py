@@ -1,8 +1,10 @@
 """The monthly owner-report job, for every reported property in one plan.
 
-Targets are chosen first; the comparison pack is built once and written, and
-the cards, statement, commentary payload, commentary paragraphs and outbox
-are all derived from that written pack (so the big joins run once).  The
+The stays of the report window (the report month and the year before it) are
+spread once: the window's monthly KPIs and channel mix are written first, and
+targets, P&L, channel ranks and the comparison pack derive from those written
+tables; the cards, statement, commentary payload, commentary paragraphs and
+outbox derive from the written pack (so the big joins run once).  The
 report audit is merged and published as a new snapshot.  Nothing is rendered
 or sent.  A property missing any of its pieces is left out of the result,
 and the others still ship.
@@ -28,6 +30,25 @@ def pack_window(month: Column) -> tuple[Column, Column]:
     return F.add_months(month, -(PK.TREND_MONTHS - 1)), month
 
 
+def window_aggregates(res: DataFrame, rooms: DataFrame, as_of,
+                      window: tuple[Column, Column] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(monthly KPIs, monthly channel mix) of the months in ``window`` (all when None)."""
+    first, last = window if window is not None else (None, None)
+    segments = N.stay_month_segments(res, first_month=first, last_month=last)
+    return (K.monthly_kpis(segments, N.available_room_nights(rooms, as_of)),
+            K.monthly_source_mix(segments))
+
+
+def pnl_and_ranks(kpis: DataFrame, mix: DataFrame, hotels: DataFrame, expenses: DataFrame,
+                  targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(owner P&L of every target period, ranked channel rows of the targets)."""
+    periods = PK.target_periods(targets).select("property_id",
+                                                F.col("period_month").alias("month"))
+    pnl = P.owner_pnl(periods, kpis, P.estimated_ota_fees(mix), P.turnover_costs(kpis, hotels),
+                      P.expenses_by_category(expenses), hotels)
+    return pnl, K.source_mix(mix, targets)
+
+
 def build_pack(res: DataFrame, rooms: DataFrame, hotels: DataFrame, expenses: DataFrame,
                targets: DataFrame, as_of,
                window: tuple[Column, Column] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -36,17 +57,9 @@ def build_pack(res: DataFrame, rooms: DataFrame, hotels: DataFrame, expenses: Da
     ``window`` (first, last month) must hold every target month and the year
     before each; only stays in it are spread.
     """
+    kpis, mix = window_aggregates(res, rooms, as_of, window)
+    pnl, mix_rows = pnl_and_ranks(kpis, mix, hotels, expenses, targets)
     first, last = window if window is not None else (None, None)
-    segments = N.stay_month_segments(res, first_month=first, last_month=last)
-    kpis = K.monthly_kpis(segments, N.available_room_nights(rooms, as_of))
-    mix = K.monthly_source_mix(segments)
-    periods = PK.target_periods(targets).select("property_id",
-                                                F.col("period_month").alias("month"))
-    fees = P.estimated_ota_fees(mix)
-    turnover = P.turnover_costs(kpis, hotels)
-    manual = P.expenses_by_category(expenses)
-    pnl = P.owner_pnl(periods, kpis, fees, turnover, manual, hotels)
-    mix_rows = K.source_mix(mix, targets)
     pack = PK.comparison_pack(targets, kpis, pnl, K.alos(res, first, last), mix_rows)
     return pack, pnl, mix_rows
 
@@ -60,17 +73,25 @@ def monthly_report_run(store: SnapshotStore, hotels: DataFrame, rooms: DataFrame
                        url_prefix: str = "https://files.example/monthly-reports/") -> DataFrame:
     spark = store.spark
     run = (month and str(month)) or str(as_of)
-    m = R.report_month(as_of, month)
-    segments = N.stay_month_segments(res, first_month=m, last_month=m)
-    kpis = K.monthly_kpis(segments, N.available_room_nights(rooms, as_of))
-    store.write(R.report_targets(hotels, kpis, as_of, month, test_mode), "report_targets", run)
-    targets = spark.read.parquet(store.path("report_targets", run))
 
-    pack, pnl, mix_rows = build_pack(res, rooms, hotels, expenses, targets, as_of, pack_window(m))
-    store.write(pack, "comparison_pack", run)
-    pack = spark.read.parquet(store.path("comparison_pack", run))
-    store.write(pnl, "owner_pnl", run)
-    pnl = spark.read.parquet(store.path("owner_pnl", run))
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as this run's snapshot and read it back (schema known, no footer scan)."""
+        store.write(df, name, run)
+        return spark.read.schema(df.schema).parquet(store.path(name, run))
+
+    m = R.report_month(as_of, month)
+    window = pack_window(m)
+    # The window's two aggregates are written once; targets, P&L, ranks and
+    # the pack are all derived from the written tables.
+    kpis, mix = window_aggregates(res, rooms, as_of, window)
+    kpis = keep(kpis, "pack_kpis")
+    mix = keep(mix, "pack_source_mix")
+    targets = keep(R.report_targets(hotels, kpis, as_of, month, test_mode), "report_targets")
+    pnl, mix_rows = pnl_and_ranks(kpis, mix, hotels, expenses, targets)
+    pnl = keep(pnl, "owner_pnl")
+    mix_rows = keep(mix_rows, "source_mix")
+    pack = keep(PK.comparison_pack(targets, kpis, pnl, K.alos(res, *window), mix_rows),
+                   "comparison_pack")
 
     deltas = PK.kpi_deltas(pack)
     top = R.top_sources(targets, mix_rows)
@@ -81,16 +102,15 @@ def monthly_report_run(store: SnapshotStore, hotels: DataFrame, rooms: DataFrame
         "commentary": R.attach_commentary(targets, drafts),
         "outbox": R.report_outbox(targets, dashboard_url, test_recipient=test_recipient),
     }
-    for name, df in outputs.items():
-        store.write(df, name, run)
-    written = {n: spark.read.parquet(store.path(n, run)) for n in outputs}
+    written = {name: keep(df, name) for name, df in outputs.items()}
 
     sent_at = emailed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     incoming = R.audit_rows(targets, written["commentary"], written["outbox"], pack, sent_at,
                             url_prefix)
     store.write(R.merge_report_audit(reports, incoming), "monthly_reports", run)
-    store.publish({n: run for n in ["report_targets", "comparison_pack", "owner_pnl",
-                                    *outputs, "monthly_reports"]}, key=f"report:{run}")
+    store.publish({n: run for n in ["pack_kpis", "pack_source_mix", "report_targets", "owner_pnl",
+                                    "source_mix", "comparison_pack", *outputs, "monthly_reports"]},
+                  key=f"report:{run}")
 
     cards = written["report_cards"].groupBy("property_id").agg(F.count("*").cast("int").alias("cards"))
     lines = written["statement_lines"].groupBy("property_id").agg(

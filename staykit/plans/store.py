@@ -77,11 +77,15 @@ class SnapshotStore:
         log = self.log()
         return log is not None and log.filter(F.col("key") == key).limit(1).count() > 0
 
-    def read(self, table: str, fmt: str = "parquet") -> DataFrame | None:
+    def read(self, table: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
+        """The published version of ``table``; a known ``schema`` skips the footer scan."""
         snap = self.current(table)
         if snap is None:
             return None
-        return self.spark.read.format(fmt).load(self.path(table, snap))
+        reader = self.spark.read.format(fmt)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(self.path(table, snap))
 
     def append(self, df: DataFrame, table: str) -> None:
         """Append-only tables (event logs, quarantine): one folder, appended files."""

@@ -53,11 +53,11 @@ class SyncJob:
         self.window_days = window_days
 
     def rooms(self) -> DataFrame:
-        cur = self.store.read("rooms")
+        cur = self.store.read("rooms", schema=self.seed_rooms.schema)
         return self.seed_rooms if cur is None else cur
 
     def reservations(self) -> DataFrame:
-        cur = self.store.read("reservations")
+        cur = self.store.read("reservations", schema=self.seed_reservations.schema)
         return self.seed_reservations if cur is None else cur
 
     def _event(self, run_id: str, status: str, count: int, error: str | None) -> None:
@@ -89,7 +89,7 @@ class SyncJob:
         try:
             units = M.merge_units(self.rooms(), I.normalize_rooms(records, self.hotels))
             self.store.write(units, "rooms", key)
-            units = self.spark.read.parquet(self.store.path("rooms", key))
+            units = self.spark.read.schema(units.schema).parquet(self.store.path("rooms", key))
 
             classified = I.classify_reservations(I.backfill_records(records)).persist()
             self.store.append(I.rejected_reservations(classified), "quarantine")
