@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staykit.functions.exprs import as_date, is_true
+from staykit.functions.exprs import as_date, is_true, month_start
 from staykit.operators import kpis as K
 from staykit.operators import nights as N
 from staykit.sources.tables import Stores
@@ -45,6 +45,11 @@ def report_window() -> tuple:
     return m, m
 
 
+def overview_window() -> tuple:
+    """The owner overview's months: the twelve before as_of's month and every later one."""
+    return F.add_months(month_start(as_date(AS_OF)), -12), None
+
+
 def pack_window() -> tuple:
     """The report month and the year before it: what comparison packs and trends read."""
     from staykit.plans.reporting import pack_window as window
@@ -183,13 +188,13 @@ def user_access(spark, location):
 
 def kpi_overview(spark, location):
     from staykit.operators.owners import kpi_overview as op
-    return op(kpis_of(_stores(spark, location)), AS_OF)
+    return op(kpis_of(_stores(spark, location), window=overview_window()), AS_OF)
 
 
 def owner_kpi_view(spark, location):
     from staykit.operators import owners as O
     s = _stores(spark, location)
-    return O.owner_kpi_view(O.kpi_overview(kpis_of(s), AS_OF),
+    return O.owner_kpi_view(O.kpi_overview(kpis_of(s, window=overview_window()), AS_OF),
                             O.user_access(s.app_users, s.owner_access, s.hotels))
 
 
@@ -373,7 +378,8 @@ def repeat_ota_guests(spark, location):
 def revenue_matrix(spark, location):
     from staykit.operators.channels import revenue_matrix as op
     s = _stores(spark, location)
-    return op(kpis_of(s), s.hotels, AS_OF)
+    end = month_start(as_date(AS_OF))
+    return op(kpis_of(s, window=(F.add_months(end, -13), end)), s.hotels, AS_OF)
 
 
 def day_of_week_profile(spark, location):
