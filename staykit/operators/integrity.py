@@ -60,10 +60,19 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         hits = keyed.join(dup, list(cols), "left_semi")
         value = F.concat_ws("|", *[_as_text(df, c) for c in cols])
         parts.append(_rows(hits, table, f"{table}.{'+'.join(cols)}.unique", value))
+    # All not-null rules of a table in one pass: each row yields the rules it breaks.
+    by_table: dict[str, list[str]] = {}
     for table, col in NOT_NULL:
+        by_table.setdefault(table, []).append(col)
+    for table, cols in by_table.items():
         df = tables[table]
-        parts.append(_rows(df.filter(F.col(col).isNull()), table, f"{table}.{col}.not_null",
-                           F.lit(None).cast("string")))
+        broken = F.array_compact(F.array(*[
+            F.when(F.col(c).isNull(), F.lit(f"{table}.{c}.not_null")) for c in cols]))
+        hits = df.filter(F.greatest(*[F.col(c).isNull() for c in cols])) if len(cols) > 1 \
+            else df.filter(F.col(cols[0]).isNull())
+        parts.append(hits.select(F.explode(broken).alias("rule"),
+                                 F.col(FIRST_COLUMN[table]).cast("string").alias("row_id"),
+                                 F.lit(None).cast("string").alias("value")))
     for table, col, parent, pcol in FOREIGN_KEYS:
         df = tables[table]
         keys = tables[parent].select(F.col(pcol).alias(col)).filter(F.col(col).isNotNull())
