@@ -197,26 +197,33 @@ def site(url: str = "url") -> F.Column:
 def learn(pages: DataFrame, sample: int = 6) -> DataFrame:
     """A wrapper for each site of `pages` (page_id, url, html): `site`, `article` and `template`.
 
-    Learned from `sample` pages a site, chosen by the hash of their ids.
+    Learned from up to `sample` pages a site, chosen by the hash of their ids. Tasks choose among their
+    own pages first, so few pages are moved.
     """
     order = F.xxhash64("page_id")
-    chosen = pages.select(site().alias("site"), "page_id", order.alias("order")).groupBy("site", F.pmod("order", F.lit(sample)).alias("slot")).agg(F.min_by("page_id", "order").alias("page_id"))
-    few = pages.select("page_id", "url", "html").join(chosen.select("page_id").distinct(), "page_id", "left_semi").select(site().alias("site"), "page_id", "html")
+    few = pages.groupBy(site().alias("site"), F.pmod(order, F.lit(sample)).alias("slot")).agg(F.min_by(F.coalesce("html", F.lit("")), order).alias("html"))
 
     def wrapper(rows: pd.DataFrame) -> pd.DataFrame:
-        article, template = infer([x or "" for x in rows.drop_duplicates("page_id").sort_values("page_id").html[:sample]])
+        article, template = infer(rows.sort_values("slot").html.tolist())
         return pd.DataFrame({"site": rows.site[:1], "article": [article], "template": [template]})
 
     return few.groupBy("site").applyInPandas(wrapper, "site string, article string, template array<string>")
 
 
+def small_enough(rows: DataFrame, most_bytes: int = 32 << 20) -> DataFrame:
+    """Marks a table for broadcasting if its columns of text take at most `most_bytes`."""
+    size = rows.agg(F.sum(sum(F.length(F.to_json(F.struct(c))) for c in rows.columns))).first()[0]
+    return F.broadcast(rows) if (size or 0) <= most_bytes else rows
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and the main `text` of every row of `pages` (page_id, url, html).
 
     Character references are decoded. A null page, or one without an article, gives an empty text.
-    Pages without a url share one wrapper; repeated rows are all kept; other columns are ignored.
+    Wrappers are broadcast while they are small and joined by site beyond that. Pages without a url share one; repeated rows are all kept; other columns are ignored.
     """
-    source = pages.select("page_id", "url", "html", site().alias("site")).join(learn(pages), "site", "left").select("page_id", "url", "html", "article", "template")
+    wrappers = small_enough(learn(pages).checkpoint())
+    source = pages.select("page_id", "url", "html", site().alias("site")).join(wrappers, "site", "left").select("page_id", "url", "html", "article", "template")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "html"):
