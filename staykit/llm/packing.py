@@ -7,9 +7,9 @@ placed longest first, each into the sequence that is cheapest so far and still h
 
 from __future__ import annotations
 
-import os
-import re
-from collections.abc import Iterator
+import json
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -19,53 +19,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from staykit.llm.batches import bounded, texts
+from staykit.llm.bpe import WORDS, byte_symbols
 
 ID_BYTES = 4
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """Encodes a text with a byte-level BPE tokenizer file, into little-endian unsigned 32-bit ids.
 
-    The tokenizer never joins a word to what stands before the single space in front of it, so a
-    text's ids are those of its words in a row. Texts that name a special token are encoded whole.
+    tiktoken runs the same vocabulary several times faster than the library that the file is for.
     """
+    import tiktoken
 
-    #: Words kept between texts; the memory of the words is freed when there are more.
-    MOST_WORDS = 400_000
-    BREAK = re.compile(r" (?=\S)")
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _ids(self, parts: list[str]) -> list[bytes]:
-        return [pa.array(e.ids, pa.uint32()).buffers()[1].to_pybytes()[: ID_BYTES * len(e.ids)] if e.ids else b"" for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
-
-    def encode(self, many: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        if len(self.later) + len(self.first) > self.MOST_WORDS:
-            self.first.clear()
-            self.later.clear()
-        words = [None if any(s in text for s in self.special) else self.BREAK.split(text) for text in many]
-        new_first = {w[0] for w in words if w} - self.first.keys()
-        new_later = set().union(*(w[1:] for w in words if w)) - self.later.keys()
-        self.first.update(zip(new_first, self._ids(list(new_first)), strict=True))
-        self.later.update(zip(new_later, self._ids([" " + w for w in new_later]), strict=True))
-        get = self.later.__getitem__
-        return [self._ids([text])[0] if w is None else self.first[w[0]] + b"".join(map(get, w[1:])) for text, w in zip(many, words, strict=True)]
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
+    spec, to_byte = json.loads(tokenizer_json), byte_symbols()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(map(to_byte.__getitem__, name)): i for name, i in spec["model"]["vocab"].items() if name not in special}
+    encoding = tiktoken.Encoding("own", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: array("I", encoding.encode(text, allowed_special="all")).tobytes()
 
 
 def place(lengths: list[int], size: int, hidden: int, tries: int = 16) -> list[tuple[int, int, int, int]]:
@@ -111,10 +83,10 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 0, hid
     shuffled and at most one sequence per pool is padded. A null text counts as empty and gives
     `end_id` alone; repeated rows are packed each time; other columns are ignored.
     """
-    json = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(json.value)
+        encode = encoder(vocabulary.value)
         end = end_id.to_bytes(ID_BYTES, "little")
         sequence = TaskContext.get().partitionId() << 36
         rests: list[tuple[int, int, bytes, int]] = []
@@ -137,7 +109,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 0, hid
             return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i == 3 else pa.int64()) for i, c in enumerate(columns)], names=[x.split()[0] for x in SCHEMA.split(", ")])
 
         for batch in bounded(batches, "text"):
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts(batch, "text")), strict=True):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), map(encode, texts(batch, "text")), strict=True):
                 ids += end
                 total = len(ids) // ID_BYTES
                 whole = total - total % size
