@@ -64,6 +64,7 @@ class Codec:
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.apart: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def survives(self, left: int, right: int) -> bool:
         """Whether the boundary between two tokens outlives the merges that made them.
@@ -128,10 +129,12 @@ class Codec:
 
     def encode(self, many: list[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers."""
-        if len(self.known) > self.MOST_WORDS:
-            self.known.clear()
+        if len(self.known) > self.MOST_WORDS:  # words still in use come back from the older ones
+            self.known, self.older = {}, self.known
         split = [self._split(text) for text in many]
-        new = sorted(set().union(*split) - self.known.keys())
+        new = set().union(*split) - self.known.keys()
+        self.known.update((word, self.older[word]) for word in new & self.older.keys())
+        new = sorted(new - self.older.keys())
         for at in range(0, len(new), self.TRIE_WORDS):
             part = new[at : at + self.TRIE_WORDS]
             ids = self.encode_words(word.encode() for word in part if word not in self.special)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staykit.llm.batches import bounded
+from staykit.llm.tables import small_enough
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -114,9 +115,12 @@ def judged(found: DataFrame) -> DataFrame:
     """Blocks that repeat or may repeat in part, with two flags: `repeated` and `open`.
 
     An open block meets blocks that share its inner string but not all of it. Of repeated blocks one
-    stands for all in later rounds. Counting goes before joining, so a string that a third of all
-    documents have reaches the joins as one row.
+    stands for all in later rounds. Blocks whose shared string is unique go first, which leaves little
+    to move. Counting goes before joining, so a string that a third of all documents have reaches the
+    joins as one row.
     """
+    common = small_enough(found.groupBy("shared").count().where("count > 1").select("shared").checkpoint())
+    found = found.join(common, "shared").checkpoint()
     strings = found.groupBy("shared", "whole").agg(F.count("*").alias("times"), F.min(F.struct("key", "first")).alias("stands"))
     kinds = strings.groupBy("shared").agg(F.count("*").alias("kinds"), F.max("times").alias("most")).where("kinds > 1 or most > 1")
     live = strings.join(kinds, "shared").select("shared", "whole", "times", "stands", (F.col("kinds") > 1).alias("several"))
@@ -130,28 +134,28 @@ def judged(found: DataFrame) -> DataFrame:
 def narrowed(open_blocks: DataFrame, size: int, window: int, cut: Callable[[Column, Column, Column], Column]) -> DataFrame:
     """Cut open blocks into blocks of `size` windows and hash those.
 
-    open_blocks: key, first, n, lead, `around` (the units around the anchor) and `reach` (how many of
-    these come before it). Windows are counted back from their anchor, so equal windows come to lie
+    open_blocks: key, first, n, lead, `around` (the units around the anchor), `reach` (how many of these
+    come before it) and `origin` (where they start). Windows are counted back from their anchor, so equal windows come to lie
     in equal blocks.
     """
     last = F.col("lead") - F.col("n") + 1
     parts = open_blocks.select("*", F.explode(F.sequence(F.floor(last / size), F.floor(F.col("lead") / size))).alias("part"))
     near, far = F.greatest(last, F.col("part") * size), F.least(F.col("lead"), F.col("part") * size + size - 1)
-    parts = parts.select("key", "around", "reach", "part", (F.col("first") + F.col("lead") - far).alias("first"), (far - near + 1).alias("n"), far.alias("lead"))
+    parts = parts.select("key", "origin", "around", "reach", "part", (F.col("first") + F.col("lead") - far).alias("first"), (far - near + 1).alias("n"), far.alias("lead"))
     shared = cut(F.col("around"), F.col("reach") - F.col("part") * size, F.lit(window - size + 1))
     whole = cut(F.col("around"), F.col("reach") - F.col("lead"), F.col("n") - 1 + window)
-    return parts.select("key", "first", "n", "lead", "around", "reach", F.xxhash64(shared, "part").alias("shared"), F.xxhash64(whole, "lead", "n").alias("whole"))
+    return parts.select("key", "origin", "first", "n", "lead", F.xxhash64(shared, "part").alias("shared"), F.xxhash64(whole, "lead", "n").alias("whole"))
 
 
 def doubtful(docs: DataFrame, found: DataFrame, parts: Callable[[Column], Column], cut: Callable, window: int) -> DataFrame:
     """The open blocks of `found`, each with the units its windows cover."""
-    blocks_of = found.where("open").groupBy("key").agg(F.collect_list(F.struct("first", "n", "lead")).alias("blocks"))
+    blocks_of = found.where("open").groupBy("key").agg(F.collect_set(F.struct("first", "n", "lead")).alias("blocks"))
 
     def surroundings(units: Column) -> Column:
-        return F.transform("blocks", lambda b: F.struct(b["first"].alias("first"), b["n"].alias("n"), b["lead"].alias("lead"), b["lead"].alias("reach"), cut(units, b["first"], b["n"] - 1 + window).alias("around")))
+        return F.transform("blocks", lambda b: F.struct(b["first"].alias("first"), b["first"].alias("origin"), b["n"].alias("n"), b["lead"].alias("lead"), b["lead"].alias("reach"), cut(units, b["first"], b["n"] - 1 + window).alias("around")))
 
     # The array of one element names the text's units, so that they are taken apart once a text.
-    return docs.join(blocks_of, "key").select("key", F.explode(F.transform(F.array(parts(F.col("text"))), surroundings)[0]).alias("b")).select("key", "b.*")
+    return docs.join(small_enough(blocks_of), "key").select("key", F.explode(F.transform(F.array(parts(F.col("text"))), surroundings)[0]).alias("b")).select("key", "b.*")
 
 
 def repeated_windows(docs: DataFrame, units: Callable, parts: Callable[[Column], Column], cut: Callable, window: int, gram: int, sizes: tuple[int, ...]) -> DataFrame:
@@ -169,9 +173,10 @@ def repeated_windows(docs: DataFrame, units: Callable, parts: Callable[[Column],
         found = judged(narrowed(rounds, size, window, cut))
         if size > 1:
             found = found.checkpoint()
-            rounds = found.where("open")
+            still = found.where("open").select("key", "origin", "first", "n", "lead").distinct()
+            rounds = rounds.select("key", "origin", "reach", "around").join(still, ["key", "origin"])
         repeated = repeated.unionAll(found.where("repeated").select("key", "first", "n"))
-    return repeated.groupBy("key").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
+    return small_enough(repeated.groupBy("key").agg(F.collect_set(F.struct("first", "n")).alias("spans")).checkpoint())
 
 
 def covered(spans: list[dict] | None, window: int) -> list[tuple[int, int]]:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staykit.llm.batches import bounded, texts
+from staykit.llm.tables import small_enough
 
 INSIDE = r"""[^<>"']*+(?:"[^"]*+"[^<>"']*+|'[^']*+'[^<>"']*+)*+"""
 TOKEN = re.compile(
@@ -210,12 +211,6 @@ def learn(pages: DataFrame, sample: int = 6) -> DataFrame:
     return few.groupBy("site").applyInPandas(wrapper, "site string, article string, template array<string>")
 
 
-def small_enough(rows: DataFrame, most_bytes: int = 32 << 20) -> DataFrame:
-    """Marks a table for broadcasting if its columns of text take at most `most_bytes`."""
-    size = rows.agg(F.sum(sum(F.length(F.to_json(F.struct(c))) for c in rows.columns))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= most_bytes else rows
-
-
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and the main `text` of every row of `pages` (page_id, url, html).
 
