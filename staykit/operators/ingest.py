@@ -199,7 +199,7 @@ def rejected_reservations(classified: DataFrame) -> DataFrame:
     """Records that cannot be stored, with the first failing reason."""
     return classified.filter(~_storable()).select(
         "batch", "property_external_id", "page", "position",
-        F.when(~F.col("_no_id"), F.col("external_id")).alias("reservation_id"),
+        F.col("external_id").alias("reservation_id"),
         F.col("_raw_status").alias("status"), "reason")
 
 

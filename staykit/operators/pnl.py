@@ -64,22 +64,22 @@ def owner_pnl(targets: DataFrame, kpis: DataFrame, fees: DataFrame, turnover: Da
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0))
 
-    gross = F.round(z("room_revenue"), 2).cast(PNL_MONEY)
+    gross = F.round(z("room_revenue"), 2).try_cast(PNL_MONEY)
     cols = {
         "gross": gross,
-        "ota_fees": z("estimated_ota_fees").cast(PNL_MONEY),
-        "cleaning": (z("cleaning_cost") + z("cleaning")).cast(PNL_MONEY),
-        "linen": (z("linen_cost") + z("linen")).cast(PNL_MONEY),
-        "maintenance": z("maintenance").cast(PNL_MONEY),
-        "other": (z("utilities") + z("other")).cast(PNL_MONEY),
+        "ota_fees": z("estimated_ota_fees").try_cast(PNL_MONEY),
+        "cleaning": (z("cleaning_cost") + z("cleaning")).try_cast(PNL_MONEY),
+        "linen": (z("linen_cost") + z("linen")).try_cast(PNL_MONEY),
+        "maintenance": z("maintenance").try_cast(PNL_MONEY),
+        "other": (z("utilities") + z("other")).try_cast(PNL_MONEY),
     }
     out = j.select("property_id", "month", "mgmt_fee_pct", "_known",
                    *[v.alias(k) for k, v in cols.items()])
     fee = F.round(F.col("gross") * F.col("mgmt_fee_pct") / 100, 2)
-    fee = F.when(F.col("_known").isNotNull(), fee).cast(PNL_MONEY)
+    fee = F.when(F.col("_known").isNotNull(), fee).try_cast(PNL_MONEY)
     out = out.withColumn("mgmt_fee", fee)
     net = F.round(F.col("gross") - F.col("ota_fees") - F.col("cleaning") - F.col("linen")
-                  - F.col("maintenance") - F.col("other") - F.col("mgmt_fee"), 2).cast(PNL_MONEY)
+                  - F.col("maintenance") - F.col("other") - F.col("mgmt_fee"), 2).try_cast(PNL_MONEY)
     return out.select("property_id", "month", "gross", "ota_fees", "cleaning", "linen",
                       "maintenance", "other", "mgmt_fee", net.alias("net"))
 

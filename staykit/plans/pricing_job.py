@@ -15,14 +15,14 @@ from staykit.plans.store import SnapshotStore
 
 def nightly_pricing(store: SnapshotStore, res: DataFrame, hotels: DataFrame, as_of,
                     horizon: int = 60, days: int = 90, legacy: bool = False) -> DataFrame:
-    snap = str(as_of)
+    snap = store.new_snapshot(str(as_of))
     recs = PR.price_recommendations(
         PR.forward_occupancy(res, hotels, as_of, horizon, legacy=legacy),
         PR.baseline_rates(res, as_of, days))
     store.write(recs, "price_recommendations", snap, partition_by="bucket")
     written = store.spark.read.parquet(store.path("price_recommendations", snap))
     store.write(PR.pricing_buckets(written), "pricing_buckets", snap)
-    store.publish({"price_recommendations": snap, "pricing_buckets": snap}, key=f"pricing:{snap}")
+    store.publish({"price_recommendations": snap, "pricing_buckets": snap}, key=f"pricing:{as_of}")
     return written.select(*recs.columns)
 
 

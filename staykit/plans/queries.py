@@ -62,8 +62,20 @@ def default_targets(s: Stores, month=REPORT_MONTH) -> DataFrame:
         F.col("id").alias("property_id"), F.lit(month).cast("date").alias("month"))
 
 
+def _published(store, rows, table, partition_by=None):
+    """Write rows as a table's new version, publish it and read it back."""
+    snap = store.new_snapshot(table)
+    path = store.write(rows, table, snap, partition_by=partition_by)
+    store.publish({table: snap}, key=snap)
+    return store.spark.read.schema(rows.schema).parquet(path)
+
+
 def unit_nights(spark, location):
-    return N.unit_nights(_stores(spark, location).reservations)
+    """Nightly rows, written as a table partitioned by the month of the night."""
+    nights = N.unit_nights(_stores(spark, location).reservations)
+    store = _work_store(spark, "unit_nights")
+    by_month = nights.withColumn("month", F.trunc("night", "month")).repartitionByRange("month", "property_id")
+    return _published(store, by_month, "unit_nights", "month").select(*nights.columns)
 
 
 def available_room_nights(spark, location):
@@ -259,7 +271,7 @@ def attach_commentary(spark, location):
 
 def report_outbox(spark, location):
     from staykit.operators.reports import report_outbox as op
-    return op(targets_of(_stores(spark, location)))
+    return _published(_work_store(spark, "report_outbox"), op(targets_of(_stores(spark, location))), "outbox")
 
 
 def report_history(spark, location):

@@ -72,7 +72,8 @@ def monthly_report_run(store: SnapshotStore, hotels: DataFrame, rooms: DataFrame
                        test_recipient: str | None = None,
                        url_prefix: str = "https://files.example/monthly-reports/") -> DataFrame:
     spark = store.spark
-    run = (month and str(month)) or str(as_of)
+    date = str(month or as_of)
+    run = store.new_snapshot(date)
 
     def keep(df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as this run's snapshot and read it back (schema known, no footer scan)."""
@@ -110,7 +111,7 @@ def monthly_report_run(store: SnapshotStore, hotels: DataFrame, rooms: DataFrame
     store.write(R.merge_report_audit(reports, incoming), "monthly_reports", run)
     store.publish({n: run for n in ["pack_kpis", "pack_source_mix", "report_targets", "owner_pnl",
                                     "source_mix", "comparison_pack", *outputs, "monthly_reports"]},
-                  key=f"report:{run}")
+                  key=f"report:{date}")
 
     cards = written["report_cards"].groupBy("property_id").agg(F.count("*").cast("int").alias("cards"))
     lines = written["statement_lines"].groupBy("property_id").agg(

@@ -9,13 +9,14 @@ A version is written to its own folder and becomes current only when a row
 naming it is appended to the log; several tables published together go in
 one single-file append, so readers see all or none of them.  A failed job
 leaves the previously published versions readable, and a snapshot folder is
-never overwritten while it is current.  The log also records which keys
+never overwritten.  The log also records which keys
 (batches, micro-batches) were applied, which makes replays no-ops.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +45,23 @@ class SnapshotStore:
 
     def write(self, df: DataFrame, table: str, snapshot: str, partition_by: str | None = None,
               fmt: str = "parquet") -> str:
-        current = self.current(table)
-        if current == snapshot:
-            raise RuntimeError(f"{table} snapshot {snapshot} is current; write a new one")
         path = self.path(table, snapshot)
-        w = df.write.mode("overwrite").format(fmt)
+        w = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             w = w.partitionBy(partition_by)
         w.save(path)
         return path
 
+    @staticmethod
+    def new_snapshot(key: str) -> str:
+        """A name for one attempt at a run, so that a run can be repeated."""
+        return f"{key}-{uuid.uuid4().hex[:12]}"
+
+    def snapshot_of(self, table: str, key: str) -> str:
+        """The table's version that was last published under a key."""
+        return (self.log().filter((F.col("table") == table) & (F.col("key") == key))
+                .agg(F.max_by("snapshot", "published_at")).first()[0])
+
     def publish(self, snapshots: dict[str, str], key: str) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(t, s, key, now) for t, s in snapshots.items()]

@@ -11,17 +11,22 @@ For each pull (``batch`` = yyyymmddHHMM) in ascending order:
 5. append run events: ``running`` first, then ``success`` with the accepted
    count or ``failed`` with the error.
 
-A batch whose key is already in the publish log is skipped, so replaying a
-batch changes nothing.  The KPI tables are rebuilt from the final store.
+Pages may arrive late and in any split.  All landed pages are kept, and each
+published version is keyed by the pages of its pull and of all pulls before it.
+When pages of a pull arrive later, the pull and those after it are applied again
+from the version before it; pulls without news are skipped.  The KPI tables are
+rebuilt from the final store.
 The loop on the driver is over pull ids only; every step is a Spark job.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from staykit.functions.exprs import is_true
 from staykit.functions.joins import broadcast_if_small
@@ -29,11 +34,14 @@ from staykit.operators import ingest as I
 from staykit.operators import merges as M
 from staykit.plans.kpi_refresh import refresh_kpis
 from staykit.plans.store import SnapshotStore, literal_rows
+from staykit.schemas import API_PAGES
 from staykit.sources.api_pages import api_page_errors, page_records
 
 RUN_EVENT_SCHEMA = ("run_id string, event_at timestamp, status string, records_upserted int, "
                     "error_message string")
 WINDOW_DAYS = 365
+LANDED = "landed_pages"
+BEFORE_ALL = "before all pulls"
 
 
 def pull_time(batch: int) -> dt.datetime:
@@ -52,65 +60,101 @@ class SyncJob:
         self.seed_reservations = reservations.select(*M.STORE_COLUMNS)
         self.window_days = window_days
 
-    def rooms(self) -> DataFrame:
-        cur = self.store.read("rooms", schema=self.seed_rooms.schema)
-        return self.seed_rooms if cur is None else cur
+    def _stored(self, table: str, seed: DataFrame, after: str | None) -> DataFrame:
+        """The table after the pulls of a key; the published one if no key is given."""
+        if after is None:
+            current = self.store.read(table, schema=seed.schema)
+            return seed if current is None else current
+        if after == BEFORE_ALL:
+            return seed
+        path = self.store.path(table, self.store.snapshot_of(table, after))
+        return self.spark.read.schema(seed.schema).parquet(path)
 
-    def reservations(self) -> DataFrame:
-        cur = self.store.read("reservations", schema=self.seed_reservations.schema)
-        return self.seed_reservations if cur is None else cur
+    def rooms(self, after: str | None = None) -> DataFrame:
+        return self._stored("rooms", self.seed_rooms, after)
+
+    def reservations(self, after: str | None = None) -> DataFrame:
+        return self._stored("reservations", self.seed_reservations, after)
 
     def _event(self, run_id: str, status: str, count: int, error: str | None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.store.append(literal_rows(self.spark, [(run_id, now, status, count, error)],
                                        RUN_EVENT_SCHEMA), "sync_log")
 
-    def apply(self, pages: DataFrame, batch: int, key: str) -> bool:
-        """Apply one pull's pages under ``key``; False when the key was applied before."""
+    def apply(self, pages: DataFrame, batch: int, key: str, after: str | None = None) -> bool:
+        """Apply one pull's pages under ``key``; False when the key was applied before.
+
+        They are merged into the version of the key ``after``, or into the published one.
+        """
         if self.store.applied(key):
             return False
         run_id = f"sync-{key}"
         self._event(run_id, "running", 0, None)
         try:
-            accepted = self._apply(pages, batch, key)
+            accepted = self._apply(pages, batch, key, after)
         except Exception as exc:
             self._event(run_id, "failed", 0, str(exc)[:500])
             raise
         self._event(run_id, "success", accepted, None)
         return True
 
-    def _apply(self, pages: DataFrame, batch: int, key: str) -> int:
+    def _apply(self, pages: DataFrame, batch: int, key: str, after: str | None) -> int:
         pulled_at = pull_time(batch)
-        self.store.append(api_page_errors(pages), "page_errors")
+        snap = self.store.new_snapshot(key)
+        self.store.write(api_page_errors(pages), "page_errors", snap)
         active = self.hotels.filter(is_true(F.col("active"))).select(
             F.col("external_id").alias("property_external_id"))
         records = page_records(pages).join(broadcast_if_small(active), "property_external_id",
                                            "left_semi").persist()
         try:
-            units = M.merge_units(self.rooms(), I.normalize_rooms(records, self.hotels))
-            self.store.write(units, "rooms", key)
-            units = self.spark.read.schema(units.schema).parquet(self.store.path("rooms", key))
+            units = M.merge_units(self.rooms(after), I.normalize_rooms(records, self.hotels))
+            self.store.write(units, "rooms", snap)
+            units = self.spark.read.schema(units.schema).parquet(self.store.path("rooms", snap))
 
             classified = I.classify_reservations(I.backfill_records(records)).persist()
-            self.store.append(I.rejected_reservations(classified), "quarantine")
+            self.store.write(I.rejected_reservations(classified), "quarantine", snap)
             windowed = I.sync_window(I.normalize_reservations(classified), self.hotels,
                                      pulled_at.date(), self.window_days)
             incoming = I.resolve_units(windowed, units)
-            merged = M.merge_reservations(self.reservations(), incoming, pulled_at)
-            self.store.write(merged, "reservations", key)
+            merged = M.merge_reservations(self.reservations(after), incoming, pulled_at)
+            self.store.write(merged, "reservations", snap)
             accepted = windowed.count()
             classified.unpersist()
         finally:
             records.unpersist()
-        self.store.publish({"rooms": key, "reservations": key}, key=key)
+        self.store.publish({t: snap for t in ("page_errors", "quarantine", "rooms", "reservations")},
+                           key=key)
         return accepted
 
+    def land(self, pages: DataFrame) -> None:
+        """Keep the pages that have not landed before."""
+        digest = F.xxhash64("endpoint", "property_external_id", "page", "body")
+        known = self.landed().select("batch", "digest").distinct()
+        new = pages.select(*API_PAGES.names, digest.alias("digest")).join(known, ["batch", "digest"], "left_anti")
+        new.write.mode("append").partitionBy("batch").parquet(f"{self.store.root}/{LANDED}")
+
+    def landed(self) -> DataFrame:
+        return self.store.read_appended(LANDED, StructType([*API_PAGES.fields, StructField("digest", LongType())]))
+
+    def catch_up(self) -> list[int]:
+        """Apply every pull with new pages, and the pulls after it, in order; return their ids."""
+        landed = self.landed()
+        pulls = (landed.select("batch", "digest").distinct().groupBy("batch")
+                 .agg(F.count("*").alias("n"), F.sum(F.col("digest").cast("decimal(38,0)")).alias("s"))
+                 .orderBy("batch").collect())
+        after, applied = BEFORE_ALL, []
+        for p in pulls:
+            seen = hashlib.sha256(f"{after} {p['n']} {p['s']}".encode()).hexdigest()[:16]
+            key = f"{p['batch']}-{seen}"
+            if self.apply(landed.filter(F.col("batch") == p["batch"]).drop("digest"), p["batch"], key, after):
+                applied.append(p["batch"])
+            after = key
+        return applied
+
     def run(self, pages: DataFrame) -> DataFrame:
-        """Apply every pull in the pages in ascending order; rebuild KPIs; return the store."""
-        batches = [r["batch"] for r in
-                   pages.select("batch").distinct().orderBy("batch").collect()]
-        for b in batches:
-            self.apply(pages.filter(F.col("batch") == b), b, str(b))
+        """Land the pages, apply every pull that has news, and return the store."""
+        self.land(pages)
+        self.catch_up()
         return self.reservations()
 
     def refresh(self, as_of) -> DataFrame:

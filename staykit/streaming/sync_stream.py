@@ -1,19 +1,17 @@
 """The sync as a restartable Structured Streaming query.
 
 Landed API pages are read as a file stream with the declared schema.  Each
-micro-batch is applied with ``foreachBatch``: its pulls in ascending batch
-order, each merged into a new store snapshot keyed by (micro-batch, pull)
-and published last, then the KPI tables are rebuilt.  Progress is saved in
+micro-batch lands its pages with ``foreachBatch``, and every pull that has new
+pages is applied again as a whole, so the store does not depend on how files are
+split into micro-batches.  Then the KPI tables are rebuilt.  Progress is saved in
 the checkpoint location, so a stopped query resumes where it left off; a
-micro-batch re-run after a failure finds its keys in the publish log and
-changes nothing.  There is no watermark: a late page of an earlier pull is
-applied when it arrives, in arrival order, like any other change.
+micro-batch that runs again, even with a fresh checkpoint, finds its pages landed
+and changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staykit.schemas import API_PAGES
 
@@ -26,21 +24,14 @@ def pages_stream(spark: SparkSession, source: str, max_files: int | None = None)
 
 
 def micro_batch_applier(job, as_of=None):
-    """The foreachBatch function: apply each pull of the micro-batch, then rebuild KPIs."""
+    """The foreachBatch function: land the micro-batch, apply its pulls, then rebuild KPIs."""
 
     def apply(df: DataFrame, epoch_id: int) -> None:
-        df = df.persist()
-        try:
-            batches = [r["batch"] for r in
-                       df.select("batch").distinct().orderBy("batch").collect()]
-            changed = False
-            for b in batches:
-                changed |= job.apply(df.filter(F.col("batch") == b), b, f"e{epoch_id}-{b}")
-            if changed:
-                from staykit.plans.sync import pull_time
-                job.refresh(as_of or pull_time(max(batches)).date())
-        finally:
-            df.unpersist()
+        job.land(df)
+        applied = job.catch_up()
+        if applied:
+            from staykit.plans.sync import pull_time
+            job.refresh(as_of or pull_time(max(applied)).date())
 
     return apply
 

@@ -77,3 +77,14 @@ def test_daily_sync_keeps_every_stored_booking(spark, sf0001, tmp_path):
     assert len(non_null) == len(set(non_null))
     bad = out.filter(F.col("nights") != F.datediff("check_out", "check_in")).count()
     assert bad == 0
+
+
+def test_late_pages_give_the_same_store_as_the_whole_pull(spark, sf0001, tmp_path):
+    pages = read_api_pages(spark, sf0001)
+    whole = _job(spark, sf0001, tmp_path / "whole")
+    expected = _store_rows(whole.run(pages))
+    # Half of all pages, details and rooms among them, land after every pull has been applied in part.
+    late = _job(spark, sf0001, tmp_path / "late")
+    assert _store_rows(late.run(pages.filter("xxhash64(body) % 2 = 0"))) != expected
+    assert _store_rows(late.run(pages)) == expected
+    assert late.catch_up() == []
