@@ -9,6 +9,7 @@ of a prefix that many words share is worked out once.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -26,6 +27,9 @@ from staykit.llm.batches import bounded, texts
 #: How byte-level BPE splits a text into words that are encoded apart.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The same for ASCII texts, in classes that the faster `re` module has.
+ASCII_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
+
 
 def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in vocabulary files."""
@@ -60,7 +64,7 @@ class Codec:
         for token, (_, a, b) in self.made_by.items():  # parts come before what is made of them
             if not (self.bytes_of[a] in self.id_of and self.bytes_of[b] in self.id_of and self.survives(a, b)):
                 self.id_of.pop(self.bytes_of[token], None)  # BPE never arrives at this token
-        self.words = regex.compile(WORDS)
+        self.words, self.ascii_words = regex.compile(WORDS), re.compile(ASCII_WORDS)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.apart: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
@@ -145,8 +149,11 @@ class Codec:
 
     def _split(self, text: str) -> list[str]:
         if not self.special or not any(s in text for s in self.special):
-            return self.words.findall(text)
-        return [word for part in self.split_special.split(text) for word in ([part] if part in self.special else self.words.findall(part))]
+            return self._words(text)
+        return [word for part in self.split_special.split(text) for word in ([part] if part in self.special else self._words(part))]
+
+    def _words(self, text: str) -> list[str]:
+        return (self.ascii_words if text.isascii() else self.words).findall(text)
 
     def decode(self, ids: list[int]) -> str:
         """The text of a row of ids; bytes that are no UTF-8 become replacement characters."""
