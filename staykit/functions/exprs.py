@@ -37,14 +37,17 @@ def month_start(col: Column) -> Column:
 
 def realised(status: Column | None = None,
              statuses=rules.REALISED_STATUSES) -> Column:
-    """Status exactly one of the revenue-earning ones (NULL is not)."""
+    """Status exactly one of the revenue-earning ones; for filters, which drop NULL.
+
+    The plain test reaches the Parquet scan.
+    """
     status = F.col("status") if status is None else status
-    return F.coalesce(status.isin(*statuses), F.lit(False))
+    return status.isin(*statuses)
 
 
 def is_true(col: Column) -> Column:
-    """Exactly true; NULL counts as false."""
-    return F.coalesce(col, F.lit(False)) == F.lit(True)
+    """Exactly true; for filters, which drop NULL."""
+    return col == F.lit(True)
 
 
 def channel_rate(source: Column) -> Column:

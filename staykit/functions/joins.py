@@ -1,38 +1,18 @@
-"""Join helpers: size-checked broadcasts and NULL-key-safe lookups."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) shipped to every executor; beyond it the join shuffles.
-BROADCAST_MAX_ROWS = 2_000_000
 
+def left_lookup(facts: DataFrame, key: str, dim: DataFrame, dim_key: str, spread: str) -> DataFrame:
+    """Left join on a text key that may be NULL.
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a dimension only after counting it under ``max_rows``.
-
-    The count is one cheap job over a dimension table.  Above the bound the
-    DataFrame is returned as is and Spark plans a shuffle join, where adaptive
-    execution splits skewed partitions.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def left_lookup(facts: DataFrame, key: str, dim: DataFrame, dim_key: str,
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left join that keeps NULL-key rows out of the join.
-
-    Rows whose key is NULL can never match, but a shuffled outer join would
-    still hash all of them to one partition; they are unioned back with NULL
-    lookup columns instead.
+    Rows whose key is NULL match nothing, but a shuffled join would hash all of them to
+    one partition.  They get a key of their own made from the column ``spread``; its
+    leading NUL keeps it apart from real keys.
     """
     looked = dim.withColumnRenamed(dim_key, "__lookup_key")
-    keyed = facts.filter(F.col(key).isNotNull()).join(
-        broadcast_if_small(looked, max_rows), F.col(key) == F.col("__lookup_key"), "left"
-    ).drop("__lookup_key")
-    extra = [c for c in looked.columns if c != "__lookup_key"]
-    unkeyed = facts.filter(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(looked.schema[c].dataType).alias(c) for c in extra])
-    return keyed.unionByName(unkeyed)
+    own = F.concat(F.lit("\0"), F.coalesce(F.col(spread).cast("string"), F.lit("")))
+    return facts.join(looked, F.coalesce(F.col(key), own) == F.col("__lookup_key"), "left").drop("__lookup_key")

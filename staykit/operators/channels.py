@@ -7,7 +7,7 @@ and folds it into the projection, with no join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staykit.functions import rules
@@ -134,3 +134,28 @@ def source_quality(res: DataFrame, as_of, months: int = 6) -> DataFrame:
         F.round(F.coalesce(F.col("_n"), F.lit(0)), 2).cast("decimal(18,2)").alias("avg_nights"),
         cancel.cast("decimal(10,1)").alias("cancel_pct")) \
         .orderBy(F.col("bookings").desc(), "source")
+
+
+def commission_gaps(segments: DataFrame) -> DataFrame:
+    """Expected against recorded commission per property, month and commissioned channel.
+
+    ``segments`` are stay-month segments.  A booking counts as unrecorded when it
+    carries no fee; a large gap makes the dashboard P&L show too little in fees.
+    """
+    keys = ["property_id", "month", "channel"]
+    rate = channel_rate_decimal(F.col("source"))
+    per_booking = (segments.filter(rate > 0)
+                   .groupBy("property_id", "month", F.lower(F.trim("source")).alias("channel"), "reservation_id")
+                   .agg(F.sum("seg_revenue").alias("revenue"), F.sum("seg_fees").alias("fees")))
+
+    def money(col: Column) -> Column:
+        return F.round(col, 2).cast("decimal(28,2)")
+
+    sums = per_booking.groupBy(*keys).agg(
+        F.count("*").alias("bookings"),
+        F.count_if(F.coalesce(F.col("fees"), F.lit(0)) == 0).alias("unrecorded"),
+        money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue"),
+        money(F.coalesce(F.sum("fees"), F.lit(0))).alias("recorded"))
+    expected = money(F.col("revenue") * channel_rate_decimal(F.col("channel")))
+    return sums.withColumn("expected", expected).withColumn(
+        "gap", (F.col("expected") - F.col("recorded")).cast("decimal(28,2)"))

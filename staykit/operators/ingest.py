@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staykit.functions.exprs import as_date, as_ts, is_true
-from staykit.functions.joins import broadcast_if_small, left_lookup
+from staykit.functions.joins import left_lookup
 from staykit.functions.json_fields import (as_iso_date, as_money, as_number, as_text,
                                            as_timestamp, extract_fields, field, is_json_null,
                                            pick)
@@ -90,7 +90,7 @@ def normalize_rooms(records: DataFrame, hotels: DataFrame) -> DataFrame:
     rooms = extract_fields(rooms, "rec", {
         "_rid": "$.roomID", "_rtid": "$.roomTypeID", "_rn": "$.roomName", "_rtn": "$.roomTypeName",
         "_mg": "$.maxGuests", "_mo": "$.maxOccupancy"})
-    out = rooms.join(broadcast_if_small(h), "property_external_id", "left").select(
+    out = rooms.join(h, "property_external_id", "left").select(
         "batch", "page", "position", "property_external_id", "property_id",
         as_text(pick("_rid", "_rtid")).alias("external_room_id"),
         F.coalesce(as_text(pick("_rn", "_rtn")), F.lit("Unit")).alias("name"),
@@ -212,17 +212,17 @@ def sync_window(normalized: DataFrame, hotels: DataFrame, as_of, days: int = 365
     n = normalized.filter(F.col("check_in").between(F.date_sub(d, days), F.date_add(d, days)))
     if modified_from is not None:
         n = n.filter(F.col("modified_at") >= as_ts(modified_from))
-    return n.join(broadcast_if_small(h), "property_external_id")
+    return n.join(h, "property_external_id")
 
 
 def resolve_units(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     """unit_id of each booking's external room id, across all properties; NULL if unknown.
 
-    Bookings without a room id skip the join (see ``left_lookup``).
+    Bookings without a room id are spread over all tasks (see ``left_lookup``).
     """
     r = rooms.filter(F.col("external_room_id").isNotNull()) \
         .groupBy("external_room_id").agg(F.min("id").alias("unit_id"))
-    return left_lookup(bookings, "room_external_id", r, "external_room_id")
+    return left_lookup(bookings, "room_external_id", r, "external_room_id", spread="external_id")
 
 
 def reservation_records(pages: DataFrame) -> DataFrame:

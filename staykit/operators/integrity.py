@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staykit.functions import rules
+from staykit.functions.joins import left_lookup
 
 UNIQUE = [("hotels", "id"), ("hotels", "external_id"), ("rooms", "id"), ("rooms", "external_room_id"),
           ("reservations", "id"), ("reservations", "external_id"), ("expenses", "id"),
@@ -111,7 +112,7 @@ def cascade_deletes(tables: dict[str, DataFrame], property_ids: DataFrame,
     for t in ("expenses", "monthly_reports", "owner_access"):
         new[t] = tables[t].join(pid, "property_id", "left_anti")
     res = tables["reservations"].join(pid, "property_id", "left_anti")
-    flagged = res.join(gone_units.withColumn("_gone", F.lit(True)), "unit_id", "left")
+    flagged = left_lookup(res, "unit_id", gone_units.withColumn("_gone", F.lit(True)), "unit_id", spread="id")
     nulled = F.col("_gone").isNotNull()
     cols = [F.when(nulled, F.lit(None).cast("string")).otherwise(F.col("unit_id")).alias("unit_id")
             if c == "unit_id" else F.col(c) for c in tables["reservations"].columns]

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from staykit.functions import rules
 from staykit.functions.exprs import as_ts, month_start
-from staykit.functions.joins import BROADCAST_MAX_ROWS
 from staykit.operators.ingest import arrival_order
 
 
@@ -70,31 +69,23 @@ def collapse_bookings(incoming: DataFrame) -> DataFrame:
         F.lit(True).alias("_inc"))
 
 
-def merge_reservations(current: DataFrame, incoming: DataFrame, synced_at,
-                       max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def merge_reservations(current: DataFrame, incoming: DataFrame, synced_at) -> DataFrame:
     """Upsert bookings on external_id with the partial update list.
 
     A match overwrites status, dates, amounts, commission, modified_at, payload
     and synced_at, even with NULL, and keeps every other stored column.
     Bookings absent from the input are unchanged.
 
-    A pull is small next to the store: when the collapsed batch is under
-    ``max_broadcast_rows`` it is broadcast and the store streams past it in a
-    left join (the store is never shuffled); new bookings are the batch keys
-    not seen in the store's key column.  A larger batch takes a full outer
-    shuffle join.
+    The collapsed batch is written once to the session's checkpoint folder.
+    The store is joined to it from the left and new bookings are found from the
+    store's key column, so Spark can broadcast a batch whose bytes allow it and
+    shuffles otherwise.
     """
-    inc = collapse_bookings(incoming)
+    inc = collapse_bookings(incoming).checkpoint()
     cur = current.select(*STORE_COLUMNS).withColumn("_cur", F.lit(True))
-    if inc.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        small = F.broadcast(inc)
-        kept = cur.join(small, "external_id", "left")
-        seen = current.select("external_id").join(
-            F.broadcast(inc.select("external_id")), "external_id", "left_semi")
-        new = inc.join(seen, "external_id", "left_anti")
-        j = kept.unionByName(new, allowMissingColumns=True)
-    else:
-        j = cur.join(inc, "external_id", "full_outer")
+    seen = current.select("external_id").join(inc.select("external_id"), "external_id", "left_semi")
+    new = inc.join(seen, "external_id", "left_anti")
+    j = cur.join(inc, "external_id", "left").unionByName(new, allowMissingColumns=True)
     hit = F.col("_inc").isNotNull()
     known = F.col("_cur").isNotNull()
     cols = {"id": F.when(known, F.col("id")).otherwise(stable_id("reservation", F.col("external_id"))),

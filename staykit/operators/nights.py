@@ -11,7 +11,7 @@ exact 6-decimal value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staykit.functions import rules
@@ -82,13 +82,22 @@ def stay_month_segments(res: DataFrame, statuses=rules.REALISED_STATUSES,
     )
 
 
-def nights_to_segments(nights: DataFrame) -> DataFrame:
-    """Month segments from an already spread unit_nights table."""
-    return (nights.groupBy("reservation_id", "property_id", "source",
-                           month_start(F.col("night")).alias("month"))
-            .agg(F.count("*").alias("seg_nights"),
-                 F.sum("room_revenue_for_night").alias("seg_revenue"),
-                 F.sum("ota_fee_for_night").alias("seg_fees")))
+def double_bookings(nights: DataFrame) -> DataFrame:
+    """Units sold to several bookings for the same nights, one row per unbroken run of nights.
+
+    ``nights`` is the nightly fact.  A run ends when a booking joins or leaves the
+    clash.  Nights meet on unit and night, so a unit with very many bookings is
+    still spread over all tasks; only the clashing nights go on.
+    """
+    clashes = (nights.filter(F.col("unit_id").isNotNull()).groupBy("unit_id", "night")
+               .agg(F.sort_array(F.collect_set("reservation_id")).alias("reservation_ids"))
+               .filter(F.size("reservation_ids") > 1))
+    in_order = Window.partitionBy("unit_id", "reservation_ids").orderBy("night")
+    runs = clashes.withColumn("_run", F.date_sub(F.col("night"), F.row_number().over(in_order)))
+    return (runs.groupBy("unit_id", "reservation_ids", "_run")
+            .agg(F.min("night").alias("first_night"), F.max("night").alias("last_night"),
+                 F.count("*").alias("nights"))
+            .select("unit_id", "first_night", "last_night", "nights", "reservation_ids"))
 
 
 def capacity_months(as_of) -> Column:

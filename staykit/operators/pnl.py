@@ -9,6 +9,9 @@ nothing here touches more than one row per property and month per input.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +87,12 @@ def owner_pnl(targets: DataFrame, kpis: DataFrame, fees: DataFrame, turnover: Da
                       "maintenance", "other", "mgmt_fee", net.alias("net"))
 
 
+def is_complete() -> Column:
+    """Whether every amount of a P&L row could be stored; without a fee percent, fee and net are NULL."""
+    amounts = [F.col(c).isNotNull() for c in ("gross", "ota_fees", "cleaning", "linen", "maintenance", "other")]
+    return reduce(and_, amounts) & (F.col("net").isNotNull() | F.col("mgmt_fee").isNull())
+
+
 def fee_label(pct: Column) -> Column:
     """'Management Fee (20.00%)' with the percent as stored."""
     return F.concat(F.lit("Management Fee ("),

@@ -163,7 +163,7 @@ def owner_pnl(spark, location):
 def ledger_pnl(spark, location):
     from staykit.operators.pnl import ledger_pnl as op
     s = _stores(spark, location)
-    return op(kpis_of(s), s.expenses, s.hotels, REPORT_MONTH)
+    return op(kpis_of(s, window=report_window()), s.expenses, s.hotels, REPORT_MONTH)
 
 
 # ------------------------------------------------------------------ report pack
@@ -409,6 +409,16 @@ def source_quality(spark, location):
     return op(_stores(spark, location).reservations, AS_OF)
 
 
+def commission_gaps(spark, location):
+    from staykit.operators.channels import commission_gaps as op
+    return op(segments_of(_stores(spark, location)))
+
+
+def double_bookings(spark, location):
+    from staykit.operators.nights import double_bookings as op
+    return op(N.unit_nights(_stores(spark, location).reservations))
+
+
 # ------------------------------------------------------------------ sync runs
 
 def sync_run_log(spark, location):
@@ -587,6 +597,13 @@ def daily_sync(spark, location):
     return store.select(*SYNC_COLUMNS)
 
 
+def sync_history(spark, location):
+    """Sync the landed pages and show their runs in one history with the earlier ones."""
+    job = _sync_job(spark, location, "sync_history")
+    job.run(_pages(spark, location))
+    return job.history(_stores(spark, location).sync_log).withColumnRenamed("run_id", "run")
+
+
 def streaming_sync(spark, location):
     from staykit.plans.sync import SYNC_COLUMNS
     from staykit.streaming.sync_stream import run_stream

@@ -101,16 +101,21 @@ def monthly_report_run(store: SnapshotStore, hotels: DataFrame, rooms: DataFrame
         "statement_lines": R.statement_lines(targets, pnl),
         "commentary_payload": R.commentary_payload(targets, pack, top),
         "commentary": R.attach_commentary(targets, drafts),
-        "outbox": R.report_outbox(targets, dashboard_url, test_recipient=test_recipient),
     }
     written = {name: keep(df, name) for name, df in outputs.items()}
+    # Only complete reports are sent and audited.
+    complete = targets.join(pnl.filter(P.is_complete()), ["property_id", "month"], "left_semi")
+    for name in ("report_cards", "statement_lines", "commentary_payload", "commentary"):
+        complete = complete.join(written[name], "property_id", "left_semi")
+    outbox = keep(R.report_outbox(complete, dashboard_url, test_recipient=test_recipient), "outbox")
+    complete = targets.join(outbox, "property_id", "left_semi")
 
     sent_at = emailed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    incoming = R.audit_rows(targets, written["commentary"], written["outbox"], pack, sent_at,
+    incoming = R.audit_rows(complete, written["commentary"], outbox, pack, sent_at,
                             url_prefix)
     store.write(R.merge_report_audit(reports, incoming), "monthly_reports", run)
     store.publish({n: run for n in ["pack_kpis", "pack_source_mix", "report_targets", "owner_pnl",
-                                    "source_mix", "comparison_pack", *outputs, "monthly_reports"]},
+                                    "source_mix", "comparison_pack", *outputs, "outbox", "monthly_reports"]},
                   key=f"report:{date}")
 
     cards = written["report_cards"].groupBy("property_id").agg(F.count("*").cast("int").alias("cards"))
@@ -121,7 +126,7 @@ def monthly_report_run(store: SnapshotStore, hotels: DataFrame, rooms: DataFrame
     net = pnl.join(targets.select("property_id", "month"), ["property_id", "month"], "left_semi") \
         .select("property_id", "net")
     return (targets.select("property_id", "month")
-            .join(written["outbox"].select("property_id", "recipient", "path"), "property_id")
+            .join(outbox.select("property_id", "recipient", "path"), "property_id")
             .join(net, "property_id").join(paras, "property_id")
             .join(cards, "property_id").join(lines, "property_id")
             .select("property_id", "month", "recipient", "path", "net", "paragraphs", "fallback",

@@ -9,7 +9,8 @@ For each pull (``batch`` = yyyymmddHHMM) in ascending order:
 4. merge bookings into the reservations store (new snapshot) and publish
    units and reservations together, reservations being written last;
 5. append run events: ``running`` first, then ``success`` with the accepted
-   count or ``failed`` with the error.
+   count, or ``failed`` when a step or a page of rooms or bookings failed.
+   Applying a pull again updates its run.
 
 Pages may arrive late and in any split.  All landed pages are kept, and each
 published version is keyed by the pages of its pull and of all pulls before it.
@@ -29,13 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from staykit.functions.exprs import is_true
-from staykit.functions.joins import broadcast_if_small
 from staykit.operators import ingest as I
 from staykit.operators import merges as M
+from staykit.operators import runs as RU
 from staykit.plans.kpi_refresh import refresh_kpis
 from staykit.plans.store import SnapshotStore, literal_rows
 from staykit.schemas import API_PAGES
-from staykit.sources.api_pages import api_page_errors, page_records
+from staykit.sources.api_pages import DETAIL_ENDPOINT, api_page_errors, page_records
 
 RUN_EVENT_SCHEMA = ("run_id string, event_at timestamp, status string, records_upserted int, "
                     "error_message string")
@@ -88,24 +89,26 @@ class SyncJob:
         """
         if self.store.applied(key):
             return False
-        run_id = f"sync-{key}"
+        run_id = str(batch)
         self._event(run_id, "running", 0, None)
         try:
-            accepted = self._apply(pages, batch, key, after)
+            accepted, error = self._apply(pages, batch, key, after)
         except Exception as exc:
             self._event(run_id, "failed", 0, str(exc)[:500])
             raise
-        self._event(run_id, "success", accepted, None)
+        self._event(run_id, "failed" if error else "success", accepted, error)
         return True
 
-    def _apply(self, pages: DataFrame, batch: int, key: str, after: str | None) -> int:
+    def _apply(self, pages: DataFrame, batch: int, key: str, after: str | None) -> tuple[int, str | None]:
         pulled_at = pull_time(batch)
         snap = self.store.new_snapshot(key)
         self.store.write(api_page_errors(pages), "page_errors", snap)
         active = self.hotels.filter(is_true(F.col("active"))).select(
             F.col("external_id").alias("property_external_id"))
-        records = page_records(pages).join(broadcast_if_small(active), "property_external_id",
-                                           "left_semi").persist()
+        failed = (api_page_errors(pages).filter(F.col("endpoint") != DETAIL_ENDPOINT)
+                  .join(active, "property_external_id", "left_semi"))
+        error = failed.agg(F.min(F.concat_ws(" ", "endpoint", "property_external_id", "page", "reason", "message"))).first()[0]
+        records = page_records(pages).join(active, "property_external_id", "left_semi").persist()
         try:
             units = M.merge_units(self.rooms(after), I.normalize_rooms(records, self.hotels))
             self.store.write(units, "rooms", snap)
@@ -124,7 +127,7 @@ class SyncJob:
             records.unpersist()
         self.store.publish({t: snap for t in ("page_errors", "quarantine", "rooms", "reservations")},
                            key=key)
-        return accepted
+        return accepted, error and error[:500]
 
     def land(self, pages: DataFrame) -> None:
         """Keep the pages that have not landed before."""
@@ -164,6 +167,10 @@ class SyncJob:
         events = self.store.read_appended("sync_log", RUN_EVENT_SCHEMA)
         return seed_events.select(*events.columns).unionByName(events)
 
+    def history(self, seed_events: DataFrame) -> DataFrame:
+        """One row per run, earlier ones and those of this store."""
+        return RU.sync_run_log(self.run_log(seed_events))
+
 
 SYNC_COLUMNS = ["external_id", "property_id", "unit_id", "source", "status", "check_in",
                 "check_out", "nights", "guest_name", "gross_amount", "net_amount",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from staykit.plans import queries as Q
 from staykit.plans.pricing_job import nightly_pricing
+from staykit.plans.reporting import monthly_report_run
 from staykit.plans.store import SnapshotStore
 from staykit.sources.tables import Stores
 
@@ -26,3 +27,18 @@ def test_unit_nights_are_written_by_month(spark, sf0001):
 
 def test_outbox_is_written(spark, sf0001):
     assert all("/outbox/snapshot=" in r[0] for r in Q.report_outbox(spark, sf0001).select(F.input_file_name()).collect())
+
+
+def test_one_failing_report_leaves_the_others_and_the_audit_right(spark, sf0001, tmp_path):
+    s = Stores(spark, sf0001)
+
+    def run(reservations, name):
+        store = SnapshotStore(spark, str(tmp_path / name))
+        out = monthly_report_run(store, s.hotels, s.rooms, reservations, s.expenses, s.commentary_drafts, s.monthly_reports.limit(0), "2025-06-15")
+        return [sorted(r[0] for r in df.select("property_id").collect()) for df in (out, store.read("outbox"), store.read("monthly_reports"))]
+
+    sent, *others = run(s.reservations, "all")
+    assert len(sent) > 1 and others == [sent, sent]
+    # An amount made up for this test, too large for the report's money type.
+    huge = F.when(F.col("property_id") == sent[0], F.lit("99999999999.99").cast("decimal(13,2)")).otherwise(F.col("net_amount"))
+    assert run(s.reservations.withColumn("net_amount", huge), "one fails") == [sent[1:]] * 3

@@ -181,9 +181,15 @@ def test_merge_reservations_matches_row_by_row_rule(spark):
 def test_merge_reservations_same_with_a_shuffled_join(spark):
     cur = spark.createDataFrame(CURRENT_BOOKINGS, struct_of("reservations"))
     inc = spark.createDataFrame(INCOMING_BOOKINGS, BOOKING_IN)
-    small = M.merge_reservations(cur, inc, T0)
-    shuffled = M.merge_reservations(cur, inc, T0, max_broadcast_rows=0)
-    assert _rows(small, STORE) == _rows(shuffled, STORE)
+    small = _rows(M.merge_reservations(cur, inc, T0), STORE)
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for limit in limits:
+        spark.conf.set(limit, "-1")
+    try:
+        assert _rows(M.merge_reservations(cur, inc, T0), STORE) == small
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit)
 
 
 def test_merge_reservations_twice_changes_nothing(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from staykit.operators.runs import sync_status
 from staykit.plans.store import SnapshotStore
 from staykit.plans.sync import SYNC_COLUMNS, SyncJob
 from staykit.sources.api_pages import read_api_pages
@@ -88,3 +89,20 @@ def test_late_pages_give_the_same_store_as_the_whole_pull(spark, sf0001, tmp_pat
     assert _store_rows(late.run(pages.filter("xxhash64(body) % 2 = 0"))) != expected
     assert _store_rows(late.run(pages)) == expected
     assert late.catch_up() == []
+
+
+def test_runs_join_the_history(spark, sf0001, tmp_path):
+    s = Stores(spark, sf0001)
+    pages = read_api_pages(spark, sf0001).filter("endpoint != 'getRooms'")
+    batches = sorted(r[0] for r in pages.select("batch").distinct().collect())
+    hotel = s.hotels.filter("active").first()["external_id"]
+    # A failed page made up for this test.
+    broken = spark.createDataFrame([(batches[-1], "getRooms", hotel, 1, '{"success": false, "message": "made up"}')], "batch long, endpoint string, property_external_id string, page int, body string")
+    job = _job(spark, sf0001, tmp_path / "store")
+    job.run(pages.unionByName(broken.select([F.col(c).cast(pages.schema[c].dataType) for c in pages.columns])))
+    history = job.history(s.sync_log)
+    runs = {r["run_id"]: r for r in history.collect()}
+    assert len(runs) == s.sync_log.select("run_id").distinct().count() + len(batches)
+    new = runs[str(batches[-1])]
+    assert new["status"] == "failed" and "made up" in new["error_message"] and new["started_at"] <= new["finished_at"]
+    assert str(batches[-1]) in [r["run_id"] for r in sync_status(history, job.reservations(), 10).collect()]
