@@ -17,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,6 @@ class Codec:
     """Encodes and decodes with the vocabulary and merges of a byte-level BPE tokenizer file."""
 
     MOST_WORDS = 400_000
-    #: Words in one trie.
-    TRIE_WORDS = 20_000
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
@@ -53,7 +52,7 @@ class Codec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.id_of = {in_bytes[name]: i for name, i in vocab.items() if name in in_bytes and name not in self.special}
         self.bytes_of = {i: raw for raw, i in self.id_of.items()} | {i: name.encode() for name, i in self.special.items()}
-        self.longest = max(map(len, self.id_of.keys()))
+        self.pieces = pa.array([self.bytes_of.get(i) for i in range(max(self.bytes_of) + 1)], pa.large_binary())
         self.merge_rank: dict[tuple[int, int], int] = {}
         self.made_by: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
@@ -95,40 +94,40 @@ class Codec:
         self.apart[pair] = answer
         return answer
 
-    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, tuple[int, ...]]:
-        """The ids of each word, by one depth-first walk over a trie of all words."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for byte in word:
-                node = node.setdefault(byte, {})
-            node[-1] = word
-        found: dict[bytes, tuple[int, ...]] = {}
-        if -1 in root:
-            found[root.pop(-1)] = ()
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of each word as unsigned 32-bit numbers, by one depth-first walk over a trie of all words.
+
+        Sorted words are the trie in depth-first order: each one hangs where it leaves the word before it.
+        Only the path to the current word is held, with the last token of each of its prefixes.
+        """
+        found: dict[str, bytes] = {}
         path = b""
-        starts = [0]  # where the last token of each prefix of the path starts
-        encoded: list[tuple[int, ...]] = [()]  # the ids of each prefix
-        todo = [(1, byte, node) for byte, node in root.items()]
-        id_of, apart, stay_apart, longest = self.id_of.get, self.apart.get, self.stay_apart, self.longest
-        while todo:
-            depth, byte, node = todo.pop()
-            del starts[depth:], encoded[depth:]
-            path = path[: depth - 1] + bytes((byte,))
-            # Only one token fits, so the order only saves time: often the last token has grown by a byte.
-            for start in (starts[-1], *range(depth - 1, max(-1, depth - 1 - longest), -1)):
-                token = id_of(path[start:])
-                if token is not None:
-                    before = encoded[start]
-                    if not start or ((known := apart(pair := (before[-1], token))) or (known is None and stay_apart(pair))):
-                        break
-            starts.append(start)
-            encoded.append((*before, token))
-            for key, child in node.items():
-                if key == -1:
-                    found[child] = encoded[depth]
-                else:
-                    todo.append((depth + 1, key, child))
+        starts, last = [0], [-1]  # where the last token of each prefix of the path starts, and that token
+        id_of, apart, stay_apart = self.id_of.get, self.apart.get, self.stay_apart
+        for text in sorted(words):
+            word, shared = text.encode(), 0
+            for byte, other in zip(word, path):
+                if byte != other:
+                    break
+                shared += 1
+            del starts[shared + 1 :], last[shared + 1 :]
+            start = starts[shared]
+            for end in range(shared + 1, len(word) + 1):
+                # Only one token fits, so the order only saves time: often the last token has grown by a byte.
+                shorter = end
+                while (token := id_of(word[start:end])) is None or (
+                    start and not ((known := apart(pair := (last[start], token))) or (known is None and stay_apart(pair)))
+                ):
+                    shorter -= 1
+                    start = shorter
+                starts.append(start)
+                last.append(token)
+            ids, end = array("I"), len(word)
+            while end:
+                ids.append(last[end])
+                end = starts[end]
+            ids.reverse()
+            found[text], path = ids.tobytes(), word
         return found
 
     def encode(self, many: list[str]) -> list[np.ndarray]:
@@ -136,14 +135,11 @@ class Codec:
         if len(self.known) > self.MOST_WORDS:  # words still in use come back from the older ones
             self.known, self.older = {}, self.known
         split = [self._split(text) for text in many]
-        new = set().union(*split) - self.known.keys()
-        self.known.update((word, self.older[word]) for word in new & self.older.keys())
-        new = sorted(new - self.older.keys())
-        for at in range(0, len(new), self.TRIE_WORDS):
-            part = new[at : at + self.TRIE_WORDS]
-            ids = self.encode_words(word.encode() for word in part if word not in self.special)
-            for word in part:
-                self.known[word] = array("I", [self.special[word]] if word in self.special else ids[word.encode()]).tobytes()
+        new = set().union(*split).difference(self.known)
+        self.known.update((word, self.older[word]) for word in new if word in self.older)
+        new.difference_update(self.known)
+        self.known.update(self.encode_words(new.difference(self.special)))
+        self.known.update((word, array("I", [self.special[word]]).tobytes()) for word in new.intersection(self.special))
         get = self.known.__getitem__
         return [np.frombuffer(b"".join(map(get, words)), "<u4") for words in split]
 
@@ -155,9 +151,14 @@ class Codec:
     def _words(self, text: str) -> list[str]:
         return (self.ascii_words if text.isascii() else self.words).findall(text)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a row of ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, rows: pa.ListArray) -> list[str]:
+        """The text of each row of ids; bytes that are no UTF-8 become replacement characters."""
+        lengths = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+        tokens = self.pieces.take(rows.flatten())
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False), dtype="i8")])
+        joined = b"" if not len(tokens) else memoryview(tokens.buffers()[2])
+        cuts = ends[np.concatenate([[0], np.cumsum(lengths, dtype="i8")])].tolist()
+        return [str(joined[a:b], "utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -197,7 +198,7 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decod
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                back = [codec.decode(x or []) for x in part.column(ids).to_pylist()]
+                back = codec.decode(part.column(ids))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(back, pa.string())], names=[*part.schema.names, text])
 
     return source.mapInArrow(run, schema)

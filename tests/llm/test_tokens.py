@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from staykit.llm import bpe, packing
 from staykit.llm.queries import tokenizer_path
 
-ODD = ["", "a\x1c b \x1f  c\x00\x0b\x0c d_e", "  a  b\n\n c \n", "I'm  <|endoftext|> x", "a" * 40, "日本語 ½ x\x85 y\xa0z \x1c b", "'s''t 've 123abc  ", "😀😀 ñ", "==== \\\\ ..."]
+ODD = ["", "a\x1c b \x1f  c\x00\x0b\x0c d_e", "  a  b\n\n c \n", "I'm  <|endoftext|> x", "a" * 40, "日本語 ½ x\x85 y\xa0z \x1c b", "'s''t 've 123abc  ", "😀😀 ñ", "==== \\\\ ...", "ab" * 30_000]
 
 
 @pytest.fixture(scope="module")
