@@ -42,7 +42,9 @@ def byte_symbols() -> dict[str, int]:
 class Codec:
     """Encodes and decodes with the vocabulary and merges of a byte-level BPE tokenizer file."""
 
-    MOST_WORDS = 400_000
+    #: Words and pairs of tokens that a task remembers; it works out others again.
+    MOST_WORDS = 100_000
+    MOST_PAIRS = 250_000
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
@@ -89,7 +91,7 @@ class Codec:
     def stay_apart(self, pair: tuple[int, int]) -> bool:
         """Whether BPE leaves two tokens side by side as they are."""
         answer = pair not in self.merge_rank and self.survives(*pair)
-        if len(self.apart) > 2_000_000:
+        if len(self.apart) > self.MOST_PAIRS:
             self.apart.clear()
         self.apart[pair] = answer
         return answer
