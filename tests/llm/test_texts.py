@@ -57,6 +57,19 @@ def test_main_text_of_a_site_without_article_tags(spark):
     assert found == {i: f"Head {i}\nSome & long text {i} here and on\nMore {i} text that only this page has" for i in range(8)} | {90: "", 91: ""}
 
 
+def main_texts(spark, htmls):
+    rows = [(i, "https://site.example/a", html) for i, html in enumerate(htmls)]
+    found = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_headline_and_closing_list_beside_closed_paragraphs(spark):
+    body = "".join(f"<p>Paragraph {k} of story %d, which is long enough to hold nearly all of the text</p>" for k in range(9))
+    pages = [f"<body><div>Welcome</div><h1>Head {i}</h1><div class='text'><h2>Lead {i}</h2>{body.replace('%d', str(i))}<ul><li>Last {i}</li></ul></div></body>" for i in range(8)]
+    lines = [[f"Head {i}", f"Lead {i}", *(f"Paragraph {k} of story {i}, which is long enough to hold nearly all of the text" for k in range(9)), f"Last {i}"] for i in range(8)]
+    assert main_texts(spark, pages) == ["\n".join(x) for x in lines]
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # A made-up dialogue.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "?"), (None, 0, "ann", "alone"), (2, 0, "system", "nobody")]
