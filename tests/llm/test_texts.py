@@ -70,6 +70,13 @@ def test_headline_and_closing_list_beside_closed_paragraphs(spark):
     assert main_texts(spark, pages) == ["\n".join(x) for x in lines]
 
 
+def test_each_layout_of_a_site_has_its_own_wrapper(spark):
+    stories = [f"<body><div class='top'>Daily news</div><div class='story'><p>Story {i} is told here at some length</p></div></body>" for i in range(40)]
+    cells = "<tr><td>Yes</td></tr>" * 6
+    goods = [f"<body><div class='shop'>Our shop</div><div class='item'><h1>Item {i} of the shop, with all its details</h1><table>{cells}</table></div></body>" for i in range(4)]
+    assert main_texts(spark, stories + goods) == [f"Story {i} is told here at some length" for i in range(40)] + ["\n".join([f"Item {i} of the shop, with all its details", *["Yes"] * 6]) for i in range(4)]
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # A made-up dialogue.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "?"), (None, 0, "ann", "alone"), (2, 0, "system", "nobody")]
