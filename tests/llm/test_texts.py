@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from staykit.llm import chat, language_id, quality, wrappers
@@ -46,6 +47,24 @@ def test_texts_without_letters_and_noise_are_rejected(spark, sf0001):
     assert language_id.identify(odd, documents(spark, sf0001).limit(0)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_a_rare_language_keeps_its_letters_beside_a_large_one(spark):
+    # Made-up texts: over a million groups of letters, each twice, beside one short text.
+    signs = np.random.default_rng(1).integers(0x4E00, 0x9000, (60, 20_000))
+    many = [("".join(map(chr, row)), "zh") for row in signs]
+    rare = "the quick brown fox jumps over my lazy dog"
+    known = spark.createDataFrame([*many, *many, (rare, "en")], "text string, lang string").repartition(8)
+    found = language_id.identify(spark.createDataFrame([(rare,), (many[0][0][:500],)], "text string"), known).collect()
+    assert [(r.lang_pred, r.rejected) for r in found] == [("en", False), ("zh", False)]
+
+
+def test_split_models_give_the_same_languages(spark, sf0001):
+    docs = documents(spark, sf0001).select("doc_id", "text", "lang")
+    odd = spark.createDataFrame([(-1, None, None), (-2, "12 %", None), (-3, "", "en")], "doc_id long, text string, lang string")
+    docs = docs.unionAll(docs.limit(3)).unionAll(odd)
+    whole, split = (sorted((r.doc_id, r.lang_pred, r.rejected, round(r.score, 6)) for r in language_id.identify(docs, docs, cells).collect()) for cells in (4 << 20, 3_000))
+    assert whole == split
+
+
 def page(main, i):
     return f'<html><head><title>t</title><script>"</p>"</script></head><body><div class="top-menu"><a href="/">Home {i}</a></div><div id="story">{main}</div><div class="comments"><p>me too {i}</p></div><footer>end</footer>'
 
