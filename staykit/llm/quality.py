@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -97,12 +97,31 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(F.zip_with(p, q, lambda a, b: part(a, b) + part(b, a)), F.lit(0.0), lambda a, b: a + b) / 2))
 
 
-def usual_histograms(measured: DataFrame, most_languages: int = 100) -> list[list[list[float]]]:
-    """For each of the most frequent languages: the median share of every bin over its texts that pass the base rules."""
-    medians = [F.array(*(F.median(F.col("histograms")[k][i]) for i in range(n))) for k, n in enumerate(BINS)]
+def medians(shares: DataFrame, cells: int = 10_000) -> DataFrame:
+    """The exact `median` of `share` (0 to 1) for each `usual_for` and `bin`.
+
+    Rows are counted in `cells` steps first, so that no task holds a language's documents; then only the
+    shares in the step with the median are told apart.
+    """
+    key = ["usual_for", "bin", "cell"]
+    own = Window.partitionBy("usual_for", "bin")
+    middle = lambda before, n: (before <= F.floor(F.col("total") / 2)) & (before + n > F.floor((F.col("total") - 1) / 2))
+    shares = shares.withColumn("cell", F.floor(F.col("share") * cells))
+    steps = shares.groupBy(*key).agg(F.count("*").alias("n")).withColumns({"total": F.sum("n").over(own), "before": F.sum("n").over(own.orderBy("cell")) - F.col("n")})
+    steps = steps.where(middle(F.col("before"), F.col("n"))).drop("n")  # at most two for each median
+    near = shares.join(F.broadcast(steps), key).groupBy(*key, "total", "before", "share").agg(F.count("*").alias("n"))
+    before = F.col("before") + F.sum("n").over(Window.partitionBy(*key).orderBy("share")) - F.col("n")
+    return near.withColumn("before", before).where(middle(F.col("before"), F.col("n"))).groupBy("usual_for", "bin").agg(F.avg("share").alias("median"))
+
+
+def usual_histograms(measured: DataFrame) -> list[list[list[float]]]:
+    """For each language: the median share of every bin over its texts that pass the base rules."""
     passed = measured.where("usual_for is not null and not base_failed")
-    rows = passed.groupBy("usual_for").agg(F.count("*").alias("n"), F.array(*medians).alias("h")).orderBy(F.desc("n"), "usual_for").limit(most_languages).collect()
-    return [[[x / (sum(part) or 1) for x in part] for part in row.h] for row in rows]
+    found: dict[str, list[float]] = {}
+    for row in medians(passed.select("usual_for", F.posexplode(F.flatten("histograms")).alias("bin", "share"))).collect():
+        found.setdefault(row.usual_for, [0.0] * sum(BINS))[row.bin] = row.median
+    parts = [(found[lang][: BINS[0]], found[lang][BINS[0] :]) for lang in sorted(found)]
+    return [[[x / (sum(part) or 1) for x in part] for part in both] for both in parts]
 
 
 def judge(docs: DataFrame, keep: list[str], least_words: int = 50, most_repeated: int = 50, most_distance: float = 0.37) -> DataFrame:
@@ -111,8 +130,7 @@ def judge(docs: DataFrame, keep: list[str], least_words: int = 50, most_repeated
     base_failed: fewer than `least_words` words, or more than `most_repeated` percent of them in runs
     of three words that the text repeats. distance: from the nearest language's usual text, as the
     larger Jensen-Shannon distance of its character classes and its function words. The usual text has
-    the median share of each bin over all rows of a `lang` that pass the base rules; the 100 most
-    frequent languages are held. kept: neither base_failed nor farther than `most_distance`. Where no
+    the median share of each bin over all rows of a `lang` that pass the base rules. kept: neither base_failed nor farther than `most_distance`. Where no
     such row has a language, nothing is far. A null text has no words and so fails. Kept columns named
     like an added one are replaced. What is measured is written to the session's checkpoint folder once,
     with the kept columns.

@@ -33,6 +33,22 @@ def test_quality_counts_and_verdict(spark, sf0001):
             assert not r.kept
 
 
+def test_every_language_has_its_own_usual_text(spark):
+    # Made-up texts: a hundred languages in lower case and a rarer one in capitals.
+    text = " ".join(f"{a}{b}on" for a in "bdfgklmn" for b in "aeiouyhr")
+    rows = [(k, text, f"l{k % 100}") for k in range(200)] + [(200, text.upper(), "rare")]
+    found = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), keep=["doc_id"])
+    assert found.where("kept").count() == 201
+
+
+def test_medians_are_exact(spark):
+    draw = np.random.default_rng(2)
+    shares = {("en", 0): draw.random(501), ("en", 1): draw.random(500) / 5000, ("de", 0): np.array([0.0, 1.0]), ("de", 1): np.repeat([0.25, 0.5], [3, 2])}
+    rows = [(lang, k, float(x)) for (lang, k), own in shares.items() for x in own]
+    found = quality.medians(spark.createDataFrame(rows, "usual_for string, bin int, share double")).collect()
+    assert {(r.usual_for, r.bin): r["median"] for r in found} == {key: float(np.median(own)) for key, own in shares.items()}
+
+
 def test_held_out_languages(spark, data_root):
     docs = documents(spark, f"{data_root}/sf0.01")
     found = language_id.identify(docs, docs.where(~held_out())).where(held_out() & F.col("lang").isNotNull())
