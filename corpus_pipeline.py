@@ -30,12 +30,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    A document without an id stays if no other has its fingerprint. Repeated rows are kept once.
+    A document without an id counts as one with a large id made from its text. Repeated rows are kept once.
     """
-    groups = simhash_near_dups.near_duplicates(docs, words=3, radius=3)
-    stays = groups.where("doc_id = component_id or component_id is null").select(F.coalesce("doc_id", F.lit(-1)).alias("id")).distinct()
-    left = docs.withColumn("id", F.coalesce("doc_id", F.lit(-1))).join(stays, "id", "left_semi")
-    return left.dropDuplicates(["id", "text"]).select(*docs.columns)
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    keyed = docs.withColumn("key", F.coalesce("doc_id", made))
+    groups = simhash_near_dups.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"), words=3, radius=3)
+    stays = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(stays, "key", "left_semi").dropDuplicates(["key", "text"]).select(*docs.columns)
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import xxhash
 
+import corpus_pipeline
 from staykit.llm.components import components
 from staykit.llm.fingerprints import add_fingerprints, search
 from staykit.llm.simhash_near_dups import near_duplicates
@@ -68,3 +69,11 @@ def test_equal_texts_have_equal_fingerprints(spark):
     docs = spark.createDataFrame([("a few words",), ("a few words",), (None,), ("",)], "text string")
     a, b, none, empty = (r.print for r in add_fingerprints(docs, {"print": "text"}).collect())
     assert a == b and none == empty == 0
+
+
+def test_near_copies_without_ids_are_dropped(spark):
+    # Made-up texts; a copy differs in white space, so it has the same fingerprint.
+    first, second, third = (" ".join(f"{name}{k}" for k in range(80)) for name in ("ox", "elm", "tin"))
+    rows = [(None, first), (None, first + " "), (None, second), (7, third), (None, third + " ")]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text.strip()) for r in left) == sorted([(0, first), (0, second), (7, third)])
