@@ -1,4 +1,4 @@
-"""Ready-to-run jobs over the tables `documents`, `pages` and `conversations` of a folder.
+"""Ready-to-run jobs over the tables `documents`, `labels`, `pages`, `conversations` and `embeddings` of a folder.
 
 Each takes (spark, folder) and covers its whole table with production settings. Texts are reported by
 digests, so that results of different runs can be compared without the texts themselves.
@@ -6,12 +6,13 @@ digests, so that results of different runs can be compared without the texts the
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staykit.llm import bpe, chat, language_id, packing, quality, simhash_near_dups, substring_dedup, suffix_dedup, wrappers
+from staykit.llm import bpe, chat, filter_audit, language_id, line_quality, packing, quality, simhash_near_dups, substring_dedup, suffix_dedup, vector_codes, wrappers
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -31,7 +32,7 @@ def hex_digits(fingerprint: str) -> Column:
 
 
 def held_out() -> Column:
-    """A fixed quarter of the documents that language models never learn from, so that they can be tested."""
+    """A fixed quarter of the documents that no model learns from, so that models can be tested."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
@@ -86,3 +87,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def speaker_dialogues(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation rendered once from each speaker's side."""
     return chat.rotate(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, from a model of the labelled documents that are not held out."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    model = line_quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out()))
+    found = line_quality.add_quality(docs, model, "score")
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with its error and that of all embeddings with its label."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    coded, books = vector_codes.compress(vectors, "vec_id", "embedding", keep=["vec_id", "label"])
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_errors(coded).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common filters remove from each source, in all 120 orders."""
+    docs = documents(spark, folder).withColumn("source", F.coalesce("source", F.lit("")))
+    return filter_audit.audit(filter_audit.failure_counts(docs, spark.read.parquet(f"{folder}/labels.parquet")))
