@@ -70,7 +70,7 @@ def count_groups(labelled: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in bounded(batches, "text"):
-            rows = pd.Series(texts(batch, "text")).groupby(batch.column("lang").to_pylist())
+            rows = pd.Series(texts(batch, "text")).groupby(np.array(batch.column("lang").to_pylist(), object))
             for lang, of_lang in rows:
                 found, n = np.unique(letter_groups(of_lang.tolist())[0], return_counts=True)
                 if lang in total:
