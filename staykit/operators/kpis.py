@@ -35,7 +35,12 @@ def monthly_kpis(segments: DataFrame, available: DataFrame) -> DataFrame:
     before it meets the capacity table, so the join sees one row per
     property-month on each side.
     """
-    sold = (channel_month_facts(segments).groupBy("property_id", "month")
+    return kpis_of_facts(channel_month_facts(segments), available)
+
+
+def kpis_of_facts(facts: DataFrame, available: DataFrame) -> DataFrame:
+    """Monthly KPIs from ``channel_month_facts``."""
+    sold = (facts.groupBy("property_id", "month")
             .agg(F.sum("segments").alias("bookings"),
                  F.sum("nights").alias("room_nights_sold"),
                  F.sum("revenue").cast(MONTH_SUM).alias("room_revenue"),
@@ -56,7 +61,12 @@ def monthly_kpis(segments: DataFrame, available: DataFrame) -> DataFrame:
 
 def monthly_source_mix(segments: DataFrame) -> DataFrame:
     """Stay-night revenue and nights per property, month and channel as stored."""
-    return (channel_month_facts(segments)
+    return source_mix_of_facts(channel_month_facts(segments))
+
+
+def source_mix_of_facts(facts: DataFrame) -> DataFrame:
+    """The monthly channel mix from ``channel_month_facts``."""
+    return (facts
             .groupBy("property_id", "month",
                      F.coalesce(F.col("source"), F.lit("direct")).alias("source"))
             .agg(F.sum("revenue").cast(MONTH_SUM).alias("revenue"),

@@ -66,6 +66,7 @@ def collapse_bookings(incoming: DataFrame) -> DataFrame:
     return incoming.groupBy("external_id").agg(
         F.min_by(F.struct(*KEPT), o).alias("_first"),
         F.max_by(F.struct(*OVERWRITTEN), o).alias("_last"),
+        F.count("*").alias("_records"),
         F.lit(True).alias("_inc"))
 
 
@@ -77,11 +78,17 @@ def merge_reservations(current: DataFrame, incoming: DataFrame, synced_at) -> Da
     Bookings absent from the input are unchanged.
 
     The collapsed batch is written once to the session's checkpoint folder.
+    """
+    return merge_collapsed(current, collapse_bookings(incoming).checkpoint(), synced_at)
+
+
+def merge_collapsed(current: DataFrame, inc: DataFrame, synced_at) -> DataFrame:
+    """Upsert a batch that ``collapse_bookings`` has reduced to one row per booking.
+
     The store is joined to it from the left and new bookings are found from the
     store's key column, so Spark can broadcast a batch whose bytes allow it and
     shuffles otherwise.
     """
-    inc = collapse_bookings(incoming).checkpoint()
     cur = current.select(*STORE_COLUMNS).withColumn("_cur", F.lit(True))
     seen = current.select("external_id").join(inc.select("external_id"), "external_id", "left_semi")
     new = inc.join(seen, "external_id", "left_anti")

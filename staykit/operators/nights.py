@@ -24,15 +24,22 @@ def nightly_share(amount: Column, nights: Column) -> Column:
     return F.round(amount / nights, 6).cast(SHARE)
 
 
-def _spreadable(res: DataFrame, statuses) -> DataFrame:
+def spreadable(res: DataFrame, statuses=rules.REALISED_STATUSES) -> DataFrame:
+    """Realised stays with at least one night."""
     return res.filter(realised(F.col("status"), statuses)
                       & (F.col("nights") > 0)
                       & (F.col("check_out") > F.col("check_in")))
 
 
+def stay_months() -> Column:
+    """The months in which a stay has nights."""
+    return F.sequence(month_start(F.col("check_in")), month_start(F.date_sub(F.col("check_out"), 1)),
+                      F.expr("INTERVAL 1 MONTH"))
+
+
 def unit_nights(res: DataFrame, statuses=rules.REALISED_STATUSES) -> DataFrame:
     """One row per realised night; the check-out night is excluded."""
-    stays = _spreadable(res, statuses)
+    stays = spreadable(res, statuses)
     return stays.select(
         F.col("id").alias("reservation_id"),
         F.explode(F.sequence(F.col("check_in"), F.date_sub(F.col("check_out"), 1))).alias("night"),
@@ -55,7 +62,7 @@ def stay_month_segments(res: DataFrame, statuses=rules.REALISED_STATUSES,
     comparisons reach the parquet scan) and each stay is cut to it, so a
     report over one month never spreads the whole history.
     """
-    stays = _spreadable(res, statuses)
+    stays = spreadable(res, statuses)
     lo = month_start(F.col("check_in"))
     hi = month_start(F.date_sub(F.col("check_out"), 1))
     if first_month is not None:

@@ -3,7 +3,7 @@
 Layout under a store root (any Hadoop-compatible path shared by the cluster)::
 
     {root}/{table}/snapshot={key}/   one folder per written version
-    {root}/_published/               append-only log: (table, snapshot, key, published_at)
+    {root}/_published/               append-only log: (table, snapshot, key, published_at, parts)
 
 A version is written to its own folder and becomes current only when a row
 naming it is appended to the log; several tables published together go in
@@ -11,11 +11,16 @@ one single-file append, so readers see all or none of them.  A failed job
 leaves the previously published versions readable, and a snapshot folder is
 never overwritten.  The log also records which keys
 (batches, micro-batches) were applied, which makes replays no-ops.
+
+A table can be kept in parts, one for each value of a column.  Its versions then
+name a snapshot for every part, so a job writes only the parts that it changes and
+the new version goes on using the others where they lie.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +29,8 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 LOG = "_published"
-LOG_SCHEMA = "table string, snapshot string, key string, published_at timestamp"
+LOG_SCHEMA = "table string, snapshot string, key string, published_at timestamp, parts string"
+Parts = dict[str, str]  # value of the part column -> snapshot that holds the part
 
 
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -62,11 +68,46 @@ class SnapshotStore:
         return (self.log().filter((F.col("table") == table) & (F.col("key") == key))
                 .agg(F.max_by("snapshot", "published_at")).first()[0])
 
-    def publish(self, snapshots: dict[str, str], key: str) -> None:
+    def publish(self, snapshots: dict[str, str | Parts], key: str) -> None:
+        """Make versions current: a snapshot for each table, or one for each part of it."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, s, key, now) for t, s in snapshots.items()]
+        rows = [(t, v, key, now, None) if isinstance(v, str) else (t, None, key, now, json.dumps(v))
+                for t, v in snapshots.items()]
         literal_rows(self.spark, rows, LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/{LOG}")
 
+    def write_parts(self, df: DataFrame, table: str, snapshot: str, column: str) -> Parts:
+        """Write rows into one folder for each value of a column; return the parts that have rows.
+
+        Rows are brought together by part, in tasks of even size, so that a part gets few files.
+        """
+        path = self.write(df.hint("rebalance", column), table, snapshot, partition_by=column)
+        found = self.spark.read.schema(df.select(F.col(column).cast("string")).schema).parquet(path).distinct()
+        return {row[0]: snapshot for row in found.collect()}
+
+    def parts(self, table: str, key: str | None = None) -> Parts | None:
+        """The parts of the table's current version, or of the one last published under a key; None if there is none."""
+        log = self.log()
+        if log is None:
+            return None
+        rows = log.filter((F.col("table") == table) & F.col("parts").isNotNull())
+        if key is not None:
+            rows = rows.filter(F.col("key") == key)
+        found = rows.agg(F.max_by("parts", F.struct("published_at", "key"))).first()[0]
+        return None if found is None else json.loads(found)
+
+    def read_parts(self, table: str, parts: Parts, column: str, schema: T.StructType) -> DataFrame:
+        """Rows of some parts, wherever they lie; `schema` includes the part column."""
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.path(table, snapshot)}/{column}={part}" for part, snapshot in parts.items()]
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
+        return rows.select(*schema.names)
+
+    def keys(self) -> set[str]:
+        """Every key that was published."""
+        log = self.log()
+        return set() if log is None else {row[0] for row in log.select("key").distinct().collect()}
+
     def log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/{LOG}")

@@ -6,8 +6,8 @@ For each pull (``batch`` = yyyymmddHHMM) in ascending order:
 2. merge landed rooms into the units store (new snapshot);
 3. backfill, normalise and quarantine reservation records; keep check-ins
    within the pull day ± 365 days; resolve room ids against the new units;
-4. merge bookings into the reservations store (new snapshot) and publish
-   units and reservations together, reservations being written last;
+4. merge bookings into the reservations store and publish units and
+   reservations together, reservations being written last;
 5. append run events: ``running`` first, then ``success`` with the accepted
    count, or ``failed`` when a step or a page of rooms or bookings failed.
    Applying a pull again updates its run.
@@ -16,7 +16,11 @@ Pages may arrive late and in any split.  All landed pages are kept, and each
 published version is keyed by the pages of its pull and of all pulls before it.
 When pages of a pull arrive later, the pull and those after it are applied again
 from the version before it; pulls without news are skipped.  The KPI tables are
-rebuilt from the final store.
+brought up to date with the final store.
+
+The reservations store is kept in parts by a hash of the booking's external id.  A
+pull reads and writes only the parts of its own bookings; parts that no pull has
+touched yet are read from the seed table.
 The loop on the driver is over pull ids only; every step is a Spark job.
 """
 
@@ -27,14 +31,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from staykit.functions.exprs import is_true
 from staykit.operators import ingest as I
 from staykit.operators import merges as M
 from staykit.operators import runs as RU
-from staykit.plans.kpi_refresh import refresh_kpis
-from staykit.plans.store import SnapshotStore, literal_rows
+from staykit.plans.kpi_refresh import changed_months, refresh_kpis
+from staykit.plans.store import Parts, SnapshotStore, literal_rows
 from staykit.schemas import API_PAGES
 from staykit.sources.api_pages import DETAIL_ENDPOINT, api_page_errors, page_records
 
@@ -43,6 +47,7 @@ RUN_EVENT_SCHEMA = ("run_id string, event_at timestamp, status string, records_u
 WINDOW_DAYS = 365
 LANDED = "landed_pages"
 BEFORE_ALL = "before all pulls"
+KPI_BOOKINGS = "kpi_bookings"
 
 
 def pull_time(batch: int) -> dt.datetime:
@@ -52,30 +57,52 @@ def pull_time(batch: int) -> dt.datetime:
 class SyncJob:
     """Applies pulls to a snapshot store seeded from the current stores."""
 
+    """``parts`` is the number of parts of the reservations store; it stays the same for the
+    life of a store.  A part should take some gigabytes at most.
+    """
+
     def __init__(self, spark: SparkSession, store: SnapshotStore, hotels: DataFrame,
-                 rooms: DataFrame, reservations: DataFrame, window_days: int = WINDOW_DAYS):
+                 rooms: DataFrame, reservations: DataFrame, window_days: int = WINDOW_DAYS,
+                 parts: int = 16):
         self.spark = spark
         self.store = store
         self.hotels = hotels
         self.seed_rooms = rooms.select(*M.ROOM_COLUMNS)
         self.seed_reservations = reservations.select(*M.STORE_COLUMNS)
         self.window_days = window_days
+        self.part = F.pmod(F.xxhash64("external_id"), F.lit(parts)).cast("int")
+        self.all_parts = [str(k) for k in range(parts)]
 
-    def _stored(self, table: str, seed: DataFrame, after: str | None) -> DataFrame:
-        """The table after the pulls of a key; the published one if no key is given."""
+    def rooms(self, after: str | None = None) -> DataFrame:
+        """The units store after the pulls of a key; the published one if no key is given."""
         if after is None:
-            current = self.store.read(table, schema=seed.schema)
-            return seed if current is None else current
+            current = self.store.read("rooms", schema=self.seed_rooms.schema)
+            return self.seed_rooms if current is None else current
         if after == BEFORE_ALL:
-            return seed
-        path = self.store.path(table, self.store.snapshot_of(table, after))
-        return self.spark.read.schema(seed.schema).parquet(path)
-
-    def rooms(self, after: str | None = None) -> DataFrame:
-        return self._stored("rooms", self.seed_rooms, after)
+            return self.seed_rooms
+        path = self.store.path("rooms", self.store.snapshot_of("rooms", after))
+        return self.spark.read.schema(self.seed_rooms.schema).parquet(path)
+
+    def version(self, after: str | None = None) -> Parts:
+        """Where the parts of the reservations store lie after the pulls of a key, or now."""
+        return {} if after == BEFORE_ALL else self.store.parts("reservations", after) or {}
+
+    def read_version(self, version: Parts, parts: list[str]) -> DataFrame:
+        """The bookings of some parts of a version; what it has no files for comes from the seed."""
+        seed = [int(p) for p in parts if p not in version]
+        held = {p: version[p] for p in parts if p in version}
+        schema = StructType([*self.seed_reservations.schema.fields, StructField("part", IntegerType())])
+        rows = self.store.read_parts("reservations", held, "part", schema).drop("part")
+        if not seed:
+            return rows
+        untouched = self.seed_reservations
+        if len(seed) < len(self.all_parts):
+            untouched = untouched.filter(self.part.isin(seed))
+        return untouched.unionByName(rows) if held else untouched
 
     def reservations(self, after: str | None = None) -> DataFrame:
-        return self._stored("reservations", self.seed_reservations, after)
+        """The reservations store after the pulls of a key; the published one if no key is given."""
+        return self.read_version(self.version(after), self.all_parts)
 
     def _event(self, run_id: str, status: str, count: int, error: str | None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -102,10 +129,11 @@ class SyncJob:
     def _apply(self, pages: DataFrame, batch: int, key: str, after: str | None) -> tuple[int, str | None]:
         pulled_at = pull_time(batch)
         snap = self.store.new_snapshot(key)
-        self.store.write(api_page_errors(pages), "page_errors", snap)
+        problems = api_page_errors(pages)
+        problems = self.spark.read.schema(problems.schema).parquet(self.store.write(problems, "page_errors", snap))
         active = self.hotels.filter(is_true(F.col("active"))).select(
             F.col("external_id").alias("property_external_id"))
-        failed = (api_page_errors(pages).filter(F.col("endpoint") != DETAIL_ENDPOINT)
+        failed = (problems.filter(F.col("endpoint") != DETAIL_ENDPOINT)
                   .join(active, "property_external_id", "left_semi"))
         error = failed.agg(F.min(F.concat_ws(" ", "endpoint", "property_external_id", "page", "reason", "message"))).first()[0]
         records = page_records(pages).join(active, "property_external_id", "left_semi").persist()
@@ -118,16 +146,16 @@ class SyncJob:
             self.store.write(I.rejected_reservations(classified), "quarantine", snap)
             windowed = I.sync_window(I.normalize_reservations(classified), self.hotels,
                                      pulled_at.date(), self.window_days)
-            incoming = I.resolve_units(windowed, units)
-            merged = M.merge_reservations(self.reservations(after), incoming, pulled_at)
-            self.store.write(merged, "reservations", snap)
-            accepted = windowed.count()
+            incoming = M.collapse_bookings(I.resolve_units(windowed, units)).checkpoint()
             classified.unpersist()
         finally:
             records.unpersist()
-        self.store.publish({t: snap for t in ("page_errors", "quarantine", "rooms", "reservations")},
-                           key=key)
-        return accepted, error and error[:500]
+        before = self.version(after)
+        accepted = {str(part): n for part, n in incoming.groupBy(self.part).agg(F.sum("_records")).collect()}
+        merged = M.merge_collapsed(self.read_version(before, list(accepted)), incoming, pulled_at)
+        written = self.store.write_parts(merged.withColumn("part", self.part), "reservations", snap, "part") if accepted else {}
+        self.store.publish({"page_errors": snap, "quarantine": snap, "rooms": snap, "reservations": before | written}, key=key)
+        return sum(accepted.values()), error and error[:500]
 
     def land(self, pages: DataFrame) -> None:
         """Keep the pages that have not landed before."""
@@ -145,11 +173,11 @@ class SyncJob:
         pulls = (landed.select("batch", "digest").distinct().groupBy("batch")
                  .agg(F.count("*").alias("n"), F.sum(F.col("digest").cast("decimal(38,0)")).alias("s"))
                  .orderBy("batch").collect())
-        after, applied = BEFORE_ALL, []
+        after, applied, known = BEFORE_ALL, [], self.store.keys()
         for p in pulls:
             seen = hashlib.sha256(f"{after} {p['n']} {p['s']}".encode()).hexdigest()[:16]
             key = f"{p['batch']}-{seen}"
-            if self.apply(landed.filter(F.col("batch") == p["batch"]).drop("digest"), p["batch"], key, after):
+            if key not in known and self.apply(landed.filter(F.col("batch") == p["batch"]).drop("digest"), p["batch"], key, after):
                 applied.append(p["batch"])
             after = key
         return applied
@@ -161,7 +189,17 @@ class SyncJob:
         return self.reservations()
 
     def refresh(self, as_of) -> DataFrame:
-        return refresh_kpis(self.reservations(), self.rooms(), as_of, self.store)
+        """Bring the KPI tables up to date with the bookings; months without changes keep their files.
+
+        The tables are published with the version of the bookings that they were made from.  Only parts
+        of the store that were written since then are compared.
+        """
+        before, now = self.store.parts(KPI_BOOKINGS), self.version()
+        changed = None
+        if before is not None:
+            written = [p for p in self.all_parts if before.get(p) != now.get(p)]
+            changed = changed_months(self.read_version(before, written), self.read_version(now, written)) if written else set()
+        return refresh_kpis(self.reservations(), self.rooms(), as_of, self.store, changed, {KPI_BOOKINGS: now})
 
     def run_log(self, seed_events: DataFrame) -> DataFrame:
         events = self.store.read_appended("sync_log", RUN_EVENT_SCHEMA)
