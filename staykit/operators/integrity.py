@@ -1,14 +1,15 @@
 """Declared constraints of the stores, checked and enforced as table operations.
 
 Parquet stores have no constraints of their own, so key, unique, not-null,
-foreign-key and check rules become a violations table (anti joins and
-grouped counts), and the declared ON DELETE cascades become anti joins and
-a nulling left join.
+foreign-key and check rules become a violations table, and the declared ON
+DELETE cascades become joins that mark the rows to delete or to change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staykit.functions import rules
@@ -39,97 +40,93 @@ def _as_text(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("string")
 
 
-def _rows(df: DataFrame, table: str, rule: str, value: Column) -> DataFrame:
-    return df.select(F.lit(rule).alias("rule"),
-                     F.col(FIRST_COLUMN[table]).cast("string").alias("row_id"),
-                     value.alias("value"))
+def _claims(table: str, df: DataFrame) -> DataFrame:
+    """What each row of a table claims under the rules that concern it, in one scan.
 
+    Claims are (rule, row_id, value, kind).  Kind 'only': no other row may claim the value; 'needs': a parent
+    must have it; 'has': the row is such a parent; 'wrong': the value itself breaks the rule.
+    """
+    claims = []
 
-def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per violating row and constraint; rule = table.column.kind."""
-    parts: list[DataFrame] = []
-    for table, col in UNIQUE:
-        df = tables[table]
-        dup = (df.filter(F.col(col).isNotNull()).groupBy(col).count()
-               .filter(F.col("count") > 1).select(col))
-        hits = df.join(dup, col, "left_semi")
-        parts.append(_rows(hits, table, f"{table}.{col}.unique", _as_text(df, col)))
-    for table, cols in UNIQUE_PAIRS:
-        df = tables[table]
-        keyed = df.filter(F.col(cols[0]).isNotNull() & F.col(cols[1]).isNotNull())
-        dup = keyed.groupBy(*cols).count().filter(F.col("count") > 1).select(*cols)
-        hits = keyed.join(dup, list(cols), "left_semi")
+    def claim(rule: str, value: Column, kind: str, made: Column) -> None:
+        claims.append(F.when(made, F.struct(F.lit(rule).alias("rule"), value.alias("value"), F.lit(kind).alias("kind"))))
+
+    for _, col in (x for x in UNIQUE if x[0] == table):
+        claim(f"{table}.{col}.unique", _as_text(df, col), "only", F.col(col).isNotNull())
+    for _, cols in (x for x in UNIQUE_PAIRS if x[0] == table):
         value = F.concat_ws("|", *[_as_text(df, c) for c in cols])
-        parts.append(_rows(hits, table, f"{table}.{'+'.join(cols)}.unique", value))
-    # All not-null rules of a table in one pass: each row yields the rules it breaks.
-    by_table: dict[str, list[str]] = {}
-    for table, col in NOT_NULL:
-        by_table.setdefault(table, []).append(col)
-    for table, cols in by_table.items():
-        df = tables[table]
-        broken = F.array_compact(F.array(*[
-            F.when(F.col(c).isNull(), F.lit(f"{table}.{c}.not_null")) for c in cols]))
-        hits = df.filter(F.greatest(*[F.col(c).isNull() for c in cols])) if len(cols) > 1 \
-            else df.filter(F.col(cols[0]).isNull())
-        parts.append(hits.select(F.explode(broken).alias("rule"),
-                                 F.col(FIRST_COLUMN[table]).cast("string").alias("row_id"),
-                                 F.lit(None).cast("string").alias("value")))
-    for table, col, parent, pcol in FOREIGN_KEYS:
-        df = tables[table]
-        keys = tables[parent].select(F.col(pcol).alias(col)).filter(F.col(col).isNotNull())
-        orphans = df.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        parts.append(_rows(orphans, table, f"{table}.{col}.foreign_key", _as_text(df, col)))
-    exp = tables["expenses"]
-    bad = exp.filter(F.col("category").isNotNull()
-                     & ~F.col("category").isin(*rules.EXPENSE_CATEGORIES))
-    parts.append(_rows(bad, "expenses", "expenses.category.check", F.col("category")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        claim(f"{table}.{'+'.join(cols)}.unique", value, "only", F.col(cols[0]).isNotNull() & F.col(cols[1]).isNotNull())
+    for _, col in (x for x in NOT_NULL if x[0] == table):
+        claim(f"{table}.{col}.not_null", F.lit(None).cast("string"), "wrong", F.col(col).isNull())
+    for child, col, parent, parent_col in FOREIGN_KEYS:
+        if child == table:
+            claim(f"{child}.{col}.foreign_key", _as_text(df, col), "needs", F.col(col).isNotNull())
+        if parent == table:
+            claim(f"{child}.{col}.foreign_key", _as_text(df, parent_col), "has", F.col(parent_col).isNotNull())
+    if table == "expenses":
+        allowed = F.col("category").isin(*rules.EXPENSE_CATEGORIES)
+        claim("expenses.category.check", F.col("category"), "wrong", F.col("category").isNotNull() & ~allowed)
+    row_id = F.col(FIRST_COLUMN[table]).cast("string").alias("row_id")
+    return df.select(row_id, F.explode(F.array_compact(F.array(*claims))).alias("claim")) \
+        .select("claim.rule", "row_id", "claim.value", "claim.kind")
+
+
+def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per violating row and constraint; rule = table.column.kind.
+
+    All rules share one grouping of (rule, value) pairs that finds the broken ones; a second scan of each
+    table names their rows.  Spark combines the pairs before the shuffle, so a value that very many rows
+    have is no burden, and rows are never gathered by value.
+    """
+    claims = reduce(DataFrame.unionByName, [_claims(t, tables[t]) for t in FIRST_COLUMN])
+
+    def n(kind: str) -> Column:
+        return F.count_if(F.col("kind") == kind)
+
+    broken = (claims.groupBy("rule", "value")
+              .agg(n("only").alias("only"), n("wrong").alias("wrong"), n("needs").alias("needs"), n("has").alias("has"))
+              .filter("only > 1 or wrong > 0 or (needs > 0 and has = 0)")
+              .select(F.col("rule").alias("broken_rule"), F.col("value").alias("broken_value")))
+    hit = (F.col("rule") == F.col("broken_rule")) & F.col("value").eqNullSafe(F.col("broken_value"))
+    return claims.filter("kind != 'has'").join(broken, hit, "left_semi").select("rule", "row_id", "value")
 
 
 CASCADE_TABLES = ["hotels", "rooms", "reservations", "expenses", "monthly_reports", "owner_access"]
 
 
 def cascade_deletes(tables: dict[str, DataFrame], property_ids: DataFrame,
-                    unit_ids: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+                    unit_ids: DataFrame) -> tuple[dict[str, DataFrame], dict[str, Observation]]:
     """Delete properties and units with the declared cascades.
 
     ``property_ids`` and ``unit_ids`` are one-column DataFrames (``id``).
-    Returns the new tables and a report (table_name, deleted, nulled).
+    Returns the new tables and, for ``deletion_report``, counts that Spark takes while it
+    writes (or first computes) each of them.
     """
-    pid = property_ids.select(F.col("id").alias("property_id")).filter(F.col("property_id").isNotNull())
-    rooms = tables["rooms"]
-    gone_units = (unit_ids.select(F.col("id").alias("unit_id"))
-                  .unionByName(rooms.join(pid, "property_id", "left_semi")
-                               .select(F.col("id").alias("unit_id")))
-                  .filter(F.col("unit_id").isNotNull()).distinct())
-    new: dict[str, DataFrame] = {}
-    new["hotels"] = tables["hotels"].join(pid.withColumnRenamed("property_id", "id"), "id", "left_anti")
-    new["rooms"] = (rooms.join(pid, "property_id", "left_anti")
-                    .join(gone_units.withColumnRenamed("unit_id", "id"), "id", "left_anti"))
-    for t in ("expenses", "monthly_reports", "owner_access"):
-        new[t] = tables[t].join(pid, "property_id", "left_anti")
-    res = tables["reservations"].join(pid, "property_id", "left_anti")
-    flagged = left_lookup(res, "unit_id", gone_units.withColumn("_gone", F.lit(True)), "unit_id", spread="id")
-    nulled = F.col("_gone").isNotNull()
-    cols = [F.when(nulled, F.lit(None).cast("string")).otherwise(F.col("unit_id")).alias("unit_id")
-            if c == "unit_id" else F.col(c) for c in tables["reservations"].columns]
-    new["reservations"] = flagged.select(*cols, nulled.alias("_nulled"))
-    counts = []
+    pid = (property_ids.select(F.col("id").alias("property_id")).filter(F.col("property_id").isNotNull())
+           .distinct().withColumn("_gone", F.lit(True)))
+    units = (unit_ids.select(F.col("id").alias("unit_id"))
+             .unionByName(tables["rooms"].join(pid, "property_id", "left_semi").select(F.col("id").alias("unit_id")))
+             .filter(F.col("unit_id").isNotNull()).distinct().withColumn("_no_unit", F.lit(True)))
+    unit_column = {"rooms": "id", "reservations": "unit_id"}
+    new, seen = {}, {}
     for t in CASCADE_TABLES:
-        before = tables[t].select(F.count("*")).scalar()
-        after_df = new[t]
-        n_null = F.lit(0).cast("long")
-        if t == "reservations":
-            n_null = after_df.select(F.count_if(F.col("_nulled"))).scalar()
-        counts.append(tables[t].sparkSession.range(1).select(
-            F.lit(t).alias("table_name"),
-            (before - after_df.select(F.count("*")).scalar()).cast("long").alias("deleted"),
-            n_null.cast("long").alias("nulled")))
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.unionByName(c)
-    new["reservations"] = new["reservations"].drop("_nulled")
-    return new, report
+        columns = tables[t].columns
+        rows = left_lookup(tables[t], "id" if t == "hotels" else "property_id", pid, "property_id", spread=FIRST_COLUMN[t])
+        gone, nulled = F.col("_gone").isNotNull(), F.lit(False)
+        if t in unit_column:
+            rows = left_lookup(rows, unit_column[t], units, "unit_id", spread="id")
+            if t == "rooms":
+                gone = gone | F.col("_no_unit").isNotNull()
+            else:
+                nulled = ~gone & F.col("_no_unit").isNotNull()
+                rows = rows.withColumn("unit_id", F.when(F.col("_no_unit").isNull(), F.col("unit_id")))
+        seen[t] = Observation()
+        rows = rows.observe(seen[t], F.count_if(gone).alias("deleted"), F.count_if(nulled).alias("nulled"))
+        new[t] = rows.filter(~gone).select(*columns)
+    return new, seen
+
+
+def deletion_report(spark: SparkSession, seen: dict[str, Observation]) -> DataFrame:
+    """Rows deleted from each table and rows that lost their unit, once the new tables are written."""
+    rows = [(t, counts.get["deleted"], counts.get["nulled"]) for t, counts in seen.items()]
+    return spark.createDataFrame(rows, "table_name string, deleted long, nulled long")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staykit.functions.exprs import as_date, is_true, month_start
@@ -49,10 +49,9 @@ def kpi_overview(kpis: DataFrame, as_of) -> DataFrame:
     """KPI rows after as_of's month - 13 months (no upper bound), latest flagged."""
     lo = F.add_months(month_start(as_date(as_of)), -13)
     k = kpis.filter(F.col("month") > lo)
-    last = k.groupBy("property_id").agg(F.max("month").alias("_last"))
-    j = k.join(last, k["property_id"].eqNullSafe(last["property_id"])).drop(last["property_id"])
-    return j.select("property_id", "month", "room_revenue", "occupancy_rate", "adr", "revpar",
-                    "bookings", (F.col("month") == F.col("_last")).alias("latest"))
+    last = F.max("month").over(Window.partitionBy("property_id"))
+    return k.select("property_id", "month", "room_revenue", "occupancy_rate", "adr", "revpar",
+                    "bookings", (F.col("month") == last).alias("latest"))
 
 
 def owner_kpi_view(overview: DataFrame, access: DataFrame) -> DataFrame:

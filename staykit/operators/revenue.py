@@ -51,23 +51,54 @@ def _forecast(revenue_mtd: Column, as_of) -> Column:
 def revenue_headline(res: DataFrame, as_of, property_id: str | None = None,
                      days: int = 90) -> DataFrame:
     """Revenue and bookings MTD, pace forecast, OTA leakage and forward revenue, in one pass."""
+    sums = _headline_bookings(res, property_id, as_of, days).agg(*_headline_sums(as_of, days))
+    return _headline_columns(sums, as_of)
+
+
+def _headline_bookings(res: DataFrame, property_id: str | None, as_of, days: int) -> DataFrame:
     d = as_date(as_of)
-    r = _realised(res, property_id).filter(
+    return _realised(res, property_id).filter(
         F.col("check_in").between(month_start(d), F.date_add(d, days)))
-    agg = r.agg(
+
+
+def _headline_sums(as_of, days: int) -> list[Column]:
+    return [
         _sum_if(_mtd(as_of)).alias("revenue_mtd"),
         F.count_if(_mtd(as_of)).alias("bookings_mtd"),
         _sum_if(_leaked(as_of)).alias("ota_revenue"),
         _sum_if(_ahead(as_of, days)).alias("booked_ahead"),
         F.count_if(_ahead(as_of, days)).alias("bookings_ahead"),
-    )
-    return agg.select(
-        "revenue_mtd", "bookings_mtd",
+    ]
+
+
+def _headline_columns(sums: DataFrame, as_of, *keys: str) -> DataFrame:
+    return sums.select(
+        *keys, "revenue_mtd", "bookings_mtd",
         _forecast(F.col("revenue_mtd"), as_of).alias("forecast"),
         (F.col("ota_revenue").cast("double") * rules.LEAKAGE_RATE).alias("lost_to_ota"),
         "ota_revenue", "booked_ahead", "bookings_ahead")
 
 
+def headline_by_choice(res: DataFrame, hotels: DataFrame, as_of, days: int = 90) -> DataFrame:
+    """The headline figures of every active hotel and, with NULL as property, of all bookings.
+
+    One scan of the bookings serves all choices.  The total also counts bookings of inactive
+    and unknown hotels; hotels without bookings have zeros.
+    """
+    sums = (_headline_bookings(res, None, as_of, days).rollup("property_id")
+            .agg(*_headline_sums(as_of, days), F.grouping("property_id").alias("total")))
+    choices = (_active_hotels(hotels, None).select(F.col("id").alias("property_id"), F.lit(0).alias("total"))
+               .unionByName(hotels.sparkSession.range(1).select(F.lit(None).cast("string").alias("property_id"), F.lit(1).alias("total"))))
+    same = choices["property_id"].eqNullSafe(sums["property_id"]) & (choices["total"] == sums["total"])
+    rows = choices.join(sums, same, "left").select(choices["property_id"], *sums.columns[1:-1])
+    rows = rows.fillna(0, ["bookings_mtd", "bookings_ahead"])
+    for money in ("revenue_mtd", "ota_revenue", "booked_ahead"):
+        rows = rows.withColumn(money, F.coalesce(money, F.lit(0).cast(SUM_MONEY)))
+    return _headline_columns(rows, as_of, "property_id").select(
+        "property_id", "revenue_mtd", "bookings_mtd", "forecast", "lost_to_ota",
+        F.col("booked_ahead").alias(f"booked_next_{days}"))
+
+
 def mtd_summary(res: DataFrame, as_of, property_id: str | None = None) -> DataFrame:
     return revenue_headline(res, as_of, property_id).select("revenue_mtd", "bookings_mtd")
 

@@ -168,11 +168,20 @@ def ledger_pnl(spark, location):
 
 # ------------------------------------------------------------------ report pack
 
-def pack_of(s: Stores, targets: DataFrame) -> DataFrame:
+def pack_figures(s: Stores) -> tuple[DataFrame, DataFrame]:
+    """Monthly KPIs and channel mix of the months that packs read.
+
+    They have a row per property, month and channel, so they are kept from one scan of the bookings;
+    everything else in a report is made from them.
+    """
+    facts = K.channel_month_facts(segments_of(s, pack_window())).checkpoint()
+    return K.kpis_of_facts(facts, N.available_room_nights(s.rooms, AS_OF)).checkpoint(), K.source_mix_of_facts(facts)
+
+
+def pack_of(s: Stores, targets: DataFrame, figures: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     from staykit.operators import packs as PK
     window = pack_window()
-    kpis = kpis_of(s, window=window)
-    mix = K.monthly_source_mix(segments_of(s, window))
+    kpis, mix = figures or pack_figures(s)
     periods = PK.target_periods(targets).select("property_id", F.col("period_month").alias("month"))
     pnl = pnl_of(s, periods, kpis, mix)
     return PK.comparison_pack(targets, kpis, pnl, K.alos(s.reservations, *window),
@@ -215,6 +224,12 @@ def list_reservations(spark, location):
     return op(_stores(spark, location).reservations, dt.date(2025, 3, 15), dt.date(2025, 8, 15))
 
 
+def owner_portal(spark, location):
+    """Publish the owner dashboard of every login."""
+    from staykit.plans.owner_portal import owner_portal as job
+    return job(_work_store(spark, "owner_portal"), _stores(spark, location), AS_OF)
+
+
 def property_catalog(spark, location):
     from staykit.operators.owners import property_catalog as op
     return op(_stores(spark, location).hotels)
@@ -222,9 +237,9 @@ def property_catalog(spark, location):
 
 # ------------------------------------------------------------------ report datasets
 
-def targets_of(s: Stores, test_mode: bool = False) -> DataFrame:
+def targets_of(s: Stores, kpis: DataFrame | None = None) -> DataFrame:
     from staykit.operators.reports import report_targets as op
-    return op(s.hotels, kpis_of(s, window=report_window()), AS_OF, None, test_mode)
+    return op(s.hotels, kpis_of(s, window=report_window()) if kpis is None else kpis, AS_OF)
 
 
 def report_targets(spark, location):
@@ -235,8 +250,9 @@ def report_cards(spark, location):
     from staykit.operators.packs import kpi_deltas as deltas
     from staykit.operators.reports import report_cards as op
     s = _stores(spark, location)
-    t = targets_of(s)
-    pack = pack_of(s, t)
+    figures = pack_figures(s)
+    t = targets_of(s, figures[0])
+    pack = pack_of(s, t, figures).checkpoint()
     return op(t, pack, deltas(pack))
 
 
@@ -258,9 +274,9 @@ def commentary_payload(spark, location):
     from staykit.operators.reports import commentary_payload as op
     from staykit.operators.reports import top_sources as top
     s = _stores(spark, location)
-    t = targets_of(s)
-    mix_rows = K.source_mix(K.monthly_source_mix(segments_of(s, report_window())), t)
-    return op(t, pack_of(s, t), top(t, mix_rows))
+    figures = pack_figures(s)
+    t = targets_of(s, figures[0])
+    return op(t, pack_of(s, t, figures), top(t, K.source_mix(figures[1], t)))
 
 
 def attach_commentary(spark, location):
@@ -331,6 +347,13 @@ def property_cards(spark, location):
     return op(s.reservations, s.hotels, AS_OF)
 
 
+def revenue_dashboard(spark, location):
+    """Publish the revenue dashboard for every choice of its property filter."""
+    from staykit.plans.revenue_dashboard import revenue_dashboard as job
+    s = _stores(spark, location)
+    return job(_work_store(spark, "revenue_dashboard"), s.reservations, s.hotels, AS_OF)
+
+
 # ------------------------------------------------------------------ pricing
 
 def baseline_rates(spark, location):
@@ -564,17 +587,17 @@ def constraint_violations(spark, location):
 
 def cascade_deletes(spark, location):
     """Purge offboarded properties (active exactly false) and retired units (active false)."""
-    from staykit.operators.integrity import CASCADE_TABLES
+    from staykit.operators.integrity import CASCADE_TABLES, deletion_report
     from staykit.operators.integrity import cascade_deletes as op
     s = _stores(spark, location)
     props = s.hotels.filter(F.col("active") == F.lit(False)).select("id")
     units = s.rooms.filter(F.col("active") == F.lit(False)).select("id")
-    new, report = op(_integrity_tables(s), props, units)
+    new, counts = op(_integrity_tables(s), props, units)
     store = _work_store(spark, "cascade_deletes")
     for t in CASCADE_TABLES:
         store.write(new[t], t, "purged")
     store.publish({t: "purged" for t in CASCADE_TABLES}, key="cascade_deletes")
-    return report
+    return deletion_report(spark, counts)
 
 
 def refresh_kpis(spark, location):
@@ -614,6 +637,16 @@ def streaming_sync(spark, location):
     return job.reservations().select(*SYNC_COLUMNS)
 
 
+def reports_due(spark, location):
+    """Sync the landed pages, then list the owner reports that are missing, unsent or outdated."""
+    from staykit.plans import reports_due as D
+    s = _stores(spark, location)
+    job = _sync_job(spark, location, "reports_due")
+    job.run(_pages(spark, location))
+    last = F.add_months(month_start(as_date(AS_OF)), -1)
+    return D.reports_due(D.monthly_sales(job, {}, job.version(), last_month=last), s.hotels, s.monthly_reports, AS_OF)
+
+
 # ------------------------------------------------------------------ report and pricing jobs
 
 EMAILED_AT = dt.datetime(2025, 6, 15, 6, 0)
@@ -629,8 +662,9 @@ def monthly_report_run(spark, location):
 def merge_report_audit(spark, location):
     from staykit.operators import reports as R
     s = _stores(spark, location)
-    t = targets_of(s)
-    pack = pack_of(s, t)
+    figures = pack_figures(s)
+    t = targets_of(s, figures[0])
+    pack = pack_of(s, t, figures)
     incoming = R.audit_rows(t, R.attach_commentary(t, s.commentary_drafts), R.report_outbox(t),
                             pack, EMAILED_AT)
     store = _work_store(spark, "merge_report_audit")

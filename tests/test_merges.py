@@ -293,14 +293,18 @@ def test_cascade_deletes_report_and_tables(spark):
     data, tables = _tables(spark)
     props = spark.createDataFrame([("h3",), ("nope",), (None,)], "id string")
     units = spark.createDataFrame([("r1",)], "id string")
-    new, report = G.cascade_deletes(tables, props, units)
+    new, counts = G.cascade_deletes(tables, props, units)
+    new = {t: df.checkpoint() for t, df in new.items()}
+    report = G.deletion_report(spark, counts)
     rep = {r["table_name"]: (r["deleted"], r["nulled"]) for r in report.collect()}
     # h3 goes with its room r3 and booking b1/X2; r1 is deleted so X1 loses its unit.
     assert rep == {"hotels": (1, 0), "rooms": (2, 0), "reservations": (1, 1), "expenses": (0, 0),
                    "monthly_reports": (0, 0), "owner_access": (0, 0)}
     units_left = {r["unit_id"] for r in new["reservations"].collect()}
     assert units_left == {None, "r9"}
-    again, rep2 = G.cascade_deletes(new, props, units)
+    again, counts = G.cascade_deletes(new, props, units)
+    again = {t: df.checkpoint() for t, df in again.items()}
+    rep2 = G.deletion_report(spark, counts)
     assert {r["table_name"]: (r["deleted"], r["nulled"]) for r in rep2.collect()} == {
         t: (0, 0) for t in G.CASCADE_TABLES}
     for t in G.CASCADE_TABLES:

@@ -10,6 +10,7 @@ import pytest
 
 from staykit.operators import merges
 from staykit.plans.kpi_refresh import changed_months, refresh_kpis
+from staykit.plans.reports_due import monthly_sales, reports_due
 from staykit.plans.store import SnapshotStore
 from staykit.plans.sync import SyncJob
 from staykit.schemas import API_PAGES, STORE_COLUMNS
@@ -113,3 +114,21 @@ def test_changed_months_see_every_night_column(spark):
     assert changed_months(stored, stored) == set()
     assert changed_months(stored, stored.replace("direct", "expedia", "source").where("id = 'i1'").unionByName(stored.where("id != 'i1'"))) == {day("2025-01-01"), day("2025-02-01")}
     assert changed_months(stored, stored.limit(0)) == {day("2025-01-01"), day("2025-02-01"), day("2025-03-01")}
+
+
+def test_reports_due_after_late_changes(spark, job):
+    # Ten stays of two nights for 100 in each month from January to April. One in January becomes dearer, and May gets its first.
+    job.run(page(spark, 202506010300, 1, [(0, "2025-01-10", "2025-01-12", 150), (900, "2025-05-30", "2025-06-02", 300)]))
+    sent = dt.datetime(2025, 2, 1)
+    audit = spark.createDataFrame([(HOTEL, day("2025-01-01"), sent), (HOTEL, day("2025-01-01"), None), (HOTEL, day("2025-02-01"), sent), (HOTEL, day("2025-03-01"), None)], "property_id string, month date, emailed_at timestamp")
+    sales = monthly_sales(job, {}, job.version())
+    found = reports_due(sales, job.hotels, audit, "2025-06-15")
+    assert rows(found.drop("property_id").selectExpr("string(month)", "reason", "int(revenue_before)", "int(revenue_after)", "nights_before", "nights_after")) == [
+        "Row(month='2025-01-01', reason='restated', revenue_before=1000, revenue_after=1050, nights_before=20, nights_after=20)",
+        "Row(month='2025-03-01', reason='unsent', revenue_before=1000, revenue_after=1000, nights_before=20, nights_after=20)",
+        "Row(month='2025-04-01', reason='missing', revenue_before=1000, revenue_after=1000, nights_before=20, nights_after=20)",
+        "Row(month='2025-05-01', reason='missing', revenue_before=0, revenue_after=200, nights_before=0, nights_after=2)",
+    ]
+    assert reports_due(sales, job.hotels, audit, "2025-06-15", from_month="2025-05-01").count() == 1
+    unchanged = monthly_sales(job, job.version(), job.version())
+    assert "restated" not in {r.reason for r in reports_due(unchanged, job.hotels, audit, "2025-06-15").collect()}
