@@ -76,15 +76,6 @@ def units_or_one(total_units: Column | None = None) -> Column:
     return F.when(F.coalesce(total_units, F.lit(0)) == 0, F.lit(1)).otherwise(total_units)
 
 
-def round_money(col: Column, scale: int = 2) -> Column:
-    """Half-up rounding on a decimal value."""
-    return F.round(col, scale)
-
-
-def dec(col: Column, precision: int, scale: int) -> Column:
-    return col.cast(f"decimal({precision},{scale})")
-
-
 # ---------------------------------------------------------------- text formats
 
 def currency_symbol(currency: Column) -> Column:

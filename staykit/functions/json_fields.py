@@ -36,23 +36,6 @@ def is_json_null(v: Column) -> Column:
     return F.coalesce(F.is_variant_null(v), F.lit(False))
 
 
-def truthy(v: Column) -> Column:
-    """Python-style truthiness of a VARIANT value (absent is falsy)."""
-    return truthy_json(v)
-
-
-def first_truthy(*values: Column) -> Column:
-    """The first truthy VARIANT of the chain, else SQL NULL."""
-    out = F.lit(None).cast("variant")
-    for v in reversed(values):
-        out = F.when(truthy(v), v).otherwise(out)
-    return out
-
-
-def chain(rec: Column, *paths: str) -> Column:
-    return first_truthy(*[field(rec, p) for p in paths])
-
-
 def as_text(v: Column) -> Column:
     """Scalar as text: strings as they are, numbers in their JSON form."""
     return F.try_variant_get(v, "$", "string")

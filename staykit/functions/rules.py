@@ -12,7 +12,6 @@ REALISED_STATUSES = ("confirmed", "checked_out")
 # Channel commission rates, looked up after trimming and lower-casing the source.
 OTA_RATE_15 = ("booking.com", "expedia", "airbnb", "airbnb (api)", "agoda")
 OTA_RATE_8 = ("vrbo",)
-CHANNEL_RATES = {**{s: 0.15 for s in OTA_RATE_15}, **{s: 0.08 for s in OTA_RATE_8}}
 
 # Agencies counted in the month-to-date commission leakage (flat 15%, vrbo excluded).
 LEAKAGE_OTAS = ("booking.com", "expedia", "airbnb", "airbnb (api)", "agoda")
@@ -62,7 +61,5 @@ UNSOLD_YELLOW_PCT = 40
 # Direct-share alert threshold (percent of recent revenue).
 DIRECT_SHARE_MIN_PCT = 5
 
-# Report text.
-COMMENTARY_FALLBACK = ("Performance commentary for {name} was unavailable for {label}. "
-                       "Please refer to the KPI and P&L tables above.")
+# Longest error message kept in the run log.
 ERROR_MESSAGE_MAX_CHARS = 500

@@ -142,20 +142,17 @@ def commission_gaps(segments: DataFrame) -> DataFrame:
     ``segments`` are stay-month segments.  A booking counts as unrecorded when it
     carries no fee; a large gap makes the dashboard P&L show too little in fees.
     """
-    keys = ["property_id", "month", "channel"]
-    rate = channel_rate_decimal(F.col("source"))
-    per_booking = (segments.filter(rate > 0)
-                   .groupBy("property_id", "month", F.lower(F.trim("source")).alias("channel"), "reservation_id")
-                   .agg(F.sum("seg_revenue").alias("revenue"), F.sum("seg_fees").alias("fees")))
+    commissioned = segments.filter(channel_rate_decimal(F.col("source")) > 0)
 
     def money(col: Column) -> Column:
         return F.round(col, 2).cast("decimal(28,2)")
 
-    sums = per_booking.groupBy(*keys).agg(
+    # A segment is one booking in one month.
+    sums = commissioned.groupBy("property_id", "month", F.lower(F.trim("source")).alias("channel")).agg(
         F.count("*").alias("bookings"),
-        F.count_if(F.coalesce(F.col("fees"), F.lit(0)) == 0).alias("unrecorded"),
-        money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue"),
-        money(F.coalesce(F.sum("fees"), F.lit(0))).alias("recorded"))
+        F.count_if(F.coalesce(F.col("seg_fees"), F.lit(0)) == 0).alias("unrecorded"),
+        money(F.coalesce(F.sum("seg_revenue"), F.lit(0))).alias("revenue"),
+        money(F.coalesce(F.sum("seg_fees"), F.lit(0))).alias("recorded"))
     expected = money(F.col("revenue") * channel_rate_decimal(F.col("channel")))
     return sums.withColumn("expected", expected).withColumn(
         "gap", (F.col("expected") - F.col("recorded")).cast("decimal(28,2)"))

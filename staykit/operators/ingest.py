@@ -15,8 +15,7 @@ from staykit.functions.joins import left_lookup
 from staykit.functions.json_fields import (as_iso_date, as_money, as_number, as_text,
                                            as_timestamp, extract_fields, field, is_json_null,
                                            pick)
-from staykit.sources.api_pages import (DETAIL_ENDPOINT, RESERVATIONS_ENDPOINT, ROOMS_ENDPOINT,
-                                       page_records)
+from staykit.sources.api_pages import DETAIL_ENDPOINT, RESERVATIONS_ENDPOINT, ROOMS_ENDPOINT
 
 ORDER_KEYS = ["batch", "page", "position", "property_external_id"]
 
@@ -115,11 +114,11 @@ RESERVATION_PATHS = {
 }
 
 
-def _reservation_fields(b: DataFrame) -> DataFrame:
+def _reservation_fields(b: DataFrame, carry: tuple[str, ...]) -> DataFrame:
     f = extract_fields(b, "rec", RESERVATION_PATHS, extra=("grand_v", "total_v"))
     # Resolve every alias chain once into its own column, then convert.
     chains = f.select(
-        "batch", "page", "position", "property_external_id", "rec", "_rid", "_status", "_first",
+        *carry, "batch", "page", "position", "property_external_id", "rec", "_rid", "_status", "_first",
         "_last", "_comm", "_comm_total", "_clean", "_currency",
         pick(*[f"_ci{i}" for i in range(len(CHECK_IN_ALIASES))]).alias("_ci"),
         pick(*[f"_co{i}" for i in range(len(CHECK_OUT_ALIASES))]).alias("_co"),
@@ -142,7 +141,7 @@ def _reservation_fields(b: DataFrame) -> DataFrame:
     guest = F.coalesce(as_text(F.col("_guest_v")), F.concat(first_name, F.lit(" "), last_name))
     rid_text = as_text(rid)
     return chains.select(
-        "batch", "page", "position", "property_external_id",
+        *carry, "batch", "page", "position", "property_external_id",
         rid_text.alias("external_id"),
         (rid.isNull() | is_json_null(rid) | (F.coalesce(rid_text, F.lit("")) == "")).alias("_no_id"),
         (F.col("_ci").isNull() | F.col("_co").isNull()).alias("_no_dates"),
@@ -170,9 +169,9 @@ NORMALIZED_COLUMNS = ["batch", "page", "position", "property_external_id", "exte
                       "booked_at", "modified_at"]
 
 
-def classify_reservations(backfilled: DataFrame) -> DataFrame:
-    """Typed fields plus the rejection reason (NULL for storable records)."""
-    f = _reservation_fields(backfilled)
+def classify_reservations(backfilled: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed fields plus the rejection reason (NULL for storable records); ``carry`` names columns to keep."""
+    f = _reservation_fields(backfilled, carry)
     reason = (F.when(F.col("_no_id"), F.lit("missing_id"))
               .when(F.col("_no_dates"), F.lit("missing_dates"))
               .when(F.col("check_in").isNull() | F.col("check_out").isNull(), F.lit("bad_date")))
@@ -224,7 +223,3 @@ def resolve_units(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
         .groupBy("external_room_id").agg(F.min("id").alias("unit_id"))
     return left_lookup(bookings, "room_external_id", r, "external_room_id", spread="external_id")
 
-
-def reservation_records(pages: DataFrame) -> DataFrame:
-    """Convenience: pages -> backfilled reservation records."""
-    return backfill_records(page_records(pages))

@@ -51,7 +51,8 @@ def unit_nights(res: DataFrame, statuses=rules.REALISED_STATUSES) -> DataFrame:
 
 def stay_month_segments(res: DataFrame, statuses=rules.REALISED_STATUSES,
                         first_month: Column | None = None,
-                        last_month: Column | None = None) -> DataFrame:
+                        last_month: Column | None = None,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per realised stay and calendar month it touches.
 
     Columns: reservation_id, property_id, source, month, seg_nights,
@@ -60,7 +61,8 @@ def stay_month_segments(res: DataFrame, statuses=rules.REALISED_STATUSES,
     ``first_month`` / ``last_month`` (month starts, inclusive) limit the
     segments to a window: only stays overlapping it are read (the date
     comparisons reach the parquet scan) and each stay is cut to it, so a
-    report over one month never spreads the whole history.
+    report over one month never spreads the whole history.  ``carry`` names further
+    columns of the stays to keep.
     """
     stays = spreadable(res, statuses)
     lo = month_start(F.col("check_in"))
@@ -72,7 +74,7 @@ def stay_month_segments(res: DataFrame, statuses=rules.REALISED_STATUSES,
         stays = stays.filter(F.col("check_in") < F.add_months(last_month, 1))
         hi = F.least(hi, last_month)
     stays = stays.select(
-        F.col("id").alias("reservation_id"), "property_id", "source", "check_in", "check_out",
+        F.col("id").alias("reservation_id"), "property_id", "source", "check_in", "check_out", *carry,
         nightly_share(F.col("net_amount"), F.col("nights")).alias("rev_share"),
         nightly_share(F.col("ota_commission"), F.col("nights")).alias("fee_share"),
         lo.alias("_lo"), hi.alias("_hi"),
@@ -82,7 +84,7 @@ def stay_month_segments(res: DataFrame, statuses=rules.REALISED_STATUSES,
     n = F.datediff(F.least(F.col("check_out"), F.add_months(F.col("month"), 1)),
                    F.greatest(F.col("check_in"), F.col("month")))
     return seg.select(
-        "reservation_id", "property_id", "source", "month",
+        "reservation_id", "property_id", "source", "month", *carry,
         n.cast("long").alias("seg_nights"),
         (F.col("rev_share") * n).alias("seg_revenue"),
         (F.col("fee_share") * n).alias("seg_fees"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staykit.functions import rules
 from staykit.functions.exprs import (as_date, as_ts, change_text, is_true, month_label_long,
                                      month_start, money_text, pct_change, pct_text)
 from staykit.operators.packs import PERIODS, pack_wide
@@ -282,7 +281,3 @@ def report_history(reports: DataFrame, k: int = 24) -> DataFrame:
     r = reports.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
     return r.select("property_id", "month", "id", month_label_long(F.col("month")).alias("month_label"),
                     "pdf_url", F.col("pdf_url").isNotNull().alias("has_pdf"), "emailed_at")
-
-
-def fallback_sentence(name: str, label: str) -> str:
-    return rules.COMMENTARY_FALLBACK.format(name=name, label=label)

@@ -24,8 +24,3 @@ def nightly_pricing(store: SnapshotStore, res: DataFrame, hotels: DataFrame, as_
     store.write(PR.pricing_buckets(written), "pricing_buckets", snap)
     store.publish({"price_recommendations": snap, "pricing_buckets": snap}, key=f"pricing:{as_of}")
     return written.select(*recs.columns)
-
-
-def bucket_list(recs: DataFrame, bucket: str) -> DataFrame:
-    """One bucket's property-nights in dashboard order."""
-    return recs.filter(recs["bucket"] == bucket).orderBy("night", "property_id")

@@ -442,6 +442,11 @@ def double_bookings(spark, location):
     return op(N.unit_nights(_stores(spark, location).reservations))
 
 
+def booking_pace(spark, location):
+    from staykit.operators.pace import booking_pace as op
+    return op(_stores(spark, location).reservations, AS_OF)
+
+
 # ------------------------------------------------------------------ sync runs
 
 def sync_run_log(spark, location):
@@ -493,6 +498,11 @@ def parse_api_pages(spark, location):
     return op(_pages(spark, location))
 
 
+def api_fields(spark, location):
+    from staykit.sources.api_pages import api_fields as op
+    return op(_pages(spark, location))
+
+
 def api_page_errors(spark, location):
     from staykit.sources.api_pages import api_page_errors as op
     return op(_pages(spark, location))
@@ -600,6 +610,26 @@ def cascade_deletes(spark, location):
     return deletion_report(spark, counts)
 
 
+def reparse_bookings(spark, location):
+    """Reread all bookings from their stored records, write the corrected store and rebuild its KPIs."""
+    from staykit.operators.reparse import REREAD
+    from staykit.operators.reparse import reparse_bookings as op
+    from staykit.plans.kpi_refresh import refresh_kpis as refresh
+    s, store = _stores(spark, location), _work_store(spark, "reparse_bookings")
+    corrected = _published(store, op(s.reservations), "reservations")
+    refresh(corrected, s.rooms, AS_OF, store)
+    shown = [c for c in REREAD if c not in ("status", "check_in", "check_out")]
+    return corrected.select("external_id", "outcome", "status", "check_in", "check_out", "nights", *shown)
+
+
+def booking_changes(spark, location):
+    """Sync the landed pages and list what each pull changed."""
+    from staykit.plans.booking_changes import booking_changes as op
+    job = _sync_job(spark, location, "booking_changes")
+    job.run(_pages(spark, location))
+    return op(job)
+
+
 def refresh_kpis(spark, location):
     from staykit.plans.kpi_refresh import refresh_kpis as job
     s = _stores(spark, location)

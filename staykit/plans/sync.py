@@ -167,20 +167,23 @@ class SyncJob:
     def landed(self) -> DataFrame:
         return self.store.read_appended(LANDED, StructType([*API_PAGES.fields, StructField("digest", LongType())]))
 
-    def catch_up(self) -> list[int]:
-        """Apply every pull with new pages, and the pulls after it, in order; return their ids."""
-        landed = self.landed()
-        pulls = (landed.select("batch", "digest").distinct().groupBy("batch")
+    def pulls(self) -> list[tuple[int, str, str]]:
+        """Every landed pull in order: its id, the key of its version and the key of the version before it."""
+        found = (self.landed().select("batch", "digest").distinct().groupBy("batch")
                  .agg(F.count("*").alias("n"), F.sum(F.col("digest").cast("decimal(38,0)")).alias("s"))
                  .orderBy("batch").collect())
-        after, applied, known = BEFORE_ALL, [], self.store.keys()
-        for p in pulls:
+        after, pulls = BEFORE_ALL, []
+        for p in found:
             seen = hashlib.sha256(f"{after} {p['n']} {p['s']}".encode()).hexdigest()[:16]
-            key = f"{p['batch']}-{seen}"
-            if key not in known and self.apply(landed.filter(F.col("batch") == p["batch"]).drop("digest"), p["batch"], key, after):
-                applied.append(p["batch"])
-            after = key
-        return applied
+            pulls.append((p["batch"], f"{p['batch']}-{seen}", after))
+            after = pulls[-1][1]
+        return pulls
+
+    def catch_up(self) -> list[int]:
+        """Apply every pull with new pages, and the pulls after it, in order; return their ids."""
+        landed, known = self.landed(), self.store.keys()
+        return [batch for batch, key, after in self.pulls()
+                if key not in known and self.apply(landed.filter(F.col("batch") == batch).drop("digest"), batch, key, after)]
 
     def run(self, pages: DataFrame) -> DataFrame:
         """Land the pages, apply every pull that has news, and return the store."""

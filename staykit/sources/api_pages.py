@@ -8,9 +8,10 @@ JSON path, which keeps aliases such as ``checkIn`` and ``checkin`` apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staykit.functions.json_fields import truthy_json
 from staykit.schemas import API_PAGES
 from staykit.sources.tables import table_path
 
@@ -69,3 +70,21 @@ def parse_api_pages(pages: DataFrame) -> DataFrame:
     """Records as JSON text with their page coordinates."""
     return page_records(pages).select(*PAGE_KEYS, "position",
                                       F.to_json(F.col("rec")).alias("record"))
+
+
+def api_fields(pages: DataFrame) -> DataFrame:
+    """The top-level fields of the landed records by pull and endpoint: how many records have and fill them.
+
+    A value is filled unless it is null, false, 0, "" or an empty array or object.
+    """
+    fields = F.try_variant_get("rec", "$", "map<string,variant>")
+    # A NULL field stands for the record itself, so that one grouping counts records too.
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value")))
+    rows = page_records(pages).select("batch", "endpoint", fields.alias("fields")).filter(F.col("fields").isNotNull())
+    rows = rows.select("batch", "endpoint", F.inline(F.concat(itself, F.map_entries("fields"))))
+    text = F.to_json("value")
+    kind = F.coalesce(F.create_map(*(F.lit(x) for x in ('"', "string", "[", "array", "{", "object", "t", "boolean", "f", "boolean", "n", "null")))[F.left(text, F.lit(1))], F.lit("number"))
+    found = rows.groupBy("batch", "endpoint", F.col("key").alias("field")).agg(
+        F.count("*").alias("present"), F.count_if(truthy_json(F.col("value"))).alias("filled"), F.sort_array(F.collect_set(kind)).alias("types"))
+    records = F.max(F.when(F.col("field").isNull(), F.col("present"))).over(Window.partitionBy("batch", "endpoint"))
+    return found.withColumn("records", records).filter(F.col("field").isNotNull()).select("batch", "endpoint", "field", "records", "present", "filled", "types")

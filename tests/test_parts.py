@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from staykit.operators import merges
+from staykit.plans.booking_changes import booking_changes
 from staykit.plans.kpi_refresh import changed_months, refresh_kpis
 from staykit.plans.reports_due import monthly_sales, reports_due
 from staykit.plans.store import SnapshotStore
@@ -132,3 +133,25 @@ def test_reports_due_after_late_changes(spark, job):
     assert reports_due(sales, job.hotels, audit, "2025-06-15", from_month="2025-05-01").count() == 1
     unchanged = monthly_sales(job, job.version(), job.version())
     assert "restated" not in {r.reason for r in reports_due(unchanged, job.hotels, audit, "2025-06-15").collect()}
+
+
+def test_changes_of_each_pull(spark, job):
+    # Pull 1 lists all stored bookings but 1 and 2, one of them cancelled and one moved; pull 2 lists all but its own new one.
+    stored = [(n, f"2025-0{1 + n % 4}-10", f"2025-0{1 + n % 4}-12", 100) for n in range(40)]
+    first = [(3, "2025-04-10", "2025-04-13", 100), *(x for x in stored if x[0] not in (1, 2, 3)), (900, "2025-05-30", "2025-06-02", 300)]
+    job.run(page(spark, 202506010300, 1, first).unionByName(page(spark, 202506020300, 1, stored)))
+    found = booking_changes(job).selectExpr("batch % 202506000000 div 10000", "external_id", "change", "string(check_out_before)", "string(check_out_after)", "int(net_before)", "int(net_after)")
+    assert sorted((tuple(r) for r in found.collect()), key=repr) == [
+        (1, "1", "missing", "2025-02-12", "2025-02-12", 100, 100),
+        (1, "2", "missing", "2025-03-12", "2025-03-12", 100, 100),
+        (1, "3", "changed", "2025-04-12", "2025-04-13", 100, 100),
+        (1, "900", "new", None, "2025-06-02", None, 300),
+        (2, "3", "changed", "2025-04-13", "2025-04-12", 100, 100),
+        (2, "900", "missing", "2025-06-02", "2025-06-02", 300, 300),
+    ]
+
+
+def test_nothing_is_missing_where_a_page_failed(spark, job):
+    broken = page(spark, 202506010300, 2, []).selectExpr("batch", "endpoint", "property_external_id", "page", "'{\"success\": false}' body")
+    job.run(page(spark, 202506010300, 1, [(1, "2025-02-10", "2025-02-12", 100)]).unionByName(broken))
+    assert booking_changes(job).count() == 0
