@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staykit.llm.batches import bounded
-from staykit.llm.tables import small_enough
+from staykit.llm.tables import membership, stored
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -115,12 +115,12 @@ def judged(found: DataFrame) -> DataFrame:
     """Blocks that repeat or may repeat in part, with two flags: `repeated` and `open`.
 
     An open block meets blocks that share its inner string but not all of it. Of repeated blocks one
-    stands for all in later rounds. Blocks whose shared string is unique go first, which leaves little
+    stands for all in later rounds. Most blocks whose shared string is unique go first, which leaves little
     to move. Counting goes before joining, so a string that a third of all documents have reaches the
     joins as one row.
     """
-    common = small_enough(found.groupBy("shared").count().where("count > 1").select("shared").checkpoint())
-    found = found.join(common, "shared").checkpoint()
+    common = membership(found.groupBy("shared").count().where("count > 1"), "shared")
+    found = stored(found.where(common("shared")))
     strings = found.groupBy("shared", "whole").agg(F.count("*").alias("times"), F.min(F.struct("key", "first")).alias("stands"))
     kinds = strings.groupBy("shared").agg(F.count("*").alias("kinds"), F.max("times").alias("most")).where("kinds > 1 or most > 1")
     live = strings.join(kinds, "shared").select("shared", "whole", "times", "stands", (F.col("kinds") > 1).alias("several"))
@@ -154,8 +154,10 @@ def doubtful(docs: DataFrame, found: DataFrame, parts: Callable[[Column], Column
     def surroundings(units: Column) -> Column:
         return F.transform("blocks", lambda b: F.struct(b["first"].alias("first"), b["first"].alias("origin"), b["n"].alias("n"), b["lead"].alias("lead"), b["lead"].alias("reach"), cut(units, b["first"], b["n"] - 1 + window).alias("around")))
 
+    blocks_of = stored(blocks_of)
+    docs = docs.where(membership(blocks_of, "key")("key"))
     # The array of one element names the text's units, so that they are taken apart once a text.
-    return docs.join(small_enough(blocks_of), "key").select("key", F.explode(F.transform(F.array(parts(F.col("text"))), surroundings)[0]).alias("b")).select("key", "b.*")
+    return docs.join(blocks_of, "key").select("key", F.explode(F.transform(F.array(parts(F.col("text"))), surroundings)[0]).alias("b")).select("key", "b.*")
 
 
 def repeated_windows(docs: DataFrame, units: Callable, parts: Callable[[Column], Column], cut: Callable, window: int, gram: int, sizes: tuple[int, ...]) -> DataFrame:
@@ -163,20 +165,29 @@ def repeated_windows(docs: DataFrame, units: Callable, parts: Callable[[Column],
 
     spans: an array of (first, n), n windows in a row from the first on. units: hashes the units of a
     batch of texts. parts and cut: a text's units as a column, and a stretch of them. sizes: windows
-    in a block in each later round, down to 1. Tables that several steps read are written to the
-    session's checkpoint folder.
+    in a block in each later round, down to 1.
     """
-    found = judged(anchored(docs, units, window, gram)).checkpoint()
+    found = stored(judged(anchored(docs, units, window, gram)))
     repeated = found.where("repeated").select("key", "first", "n")
-    rounds = doubtful(docs, found, parts, cut, window).checkpoint()
+    rounds = stored(doubtful(docs, found, parts, cut, window))
     for size in sizes:
         found = judged(narrowed(rounds, size, window, cut))
         if size > 1:
-            found = found.checkpoint()
+            found = stored(found)
             still = found.where("open").select("key", "origin", "first", "n", "lead").distinct()
             rounds = rounds.select("key", "origin", "reach", "around").join(still, ["key", "origin"])
         repeated = repeated.unionAll(found.where("repeated").select("key", "first", "n"))
-    return small_enough(repeated.groupBy("key").agg(F.collect_set(F.struct("first", "n")).alias("spans")).checkpoint())
+    return stored(repeated.groupBy("key").agg(F.collect_set(F.struct("first", "n")).alias("spans")))
+
+
+def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """Rows (row, text, key) with the spans found for their key, null if there are none.
+
+    Only texts that may have spans are shuffled.
+    """
+    some = membership(spans, "key")
+    found = rows.where(some("key")).join(spans, "key", "left").select("row", "text", "spans")
+    return found.unionByName(rows.where(~some("key")).select("row", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")))
 
 
 def covered(spans: list[dict] | None, window: int) -> list[tuple[int, int]]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staykit.llm.batches import bounded
-from staykit.llm.repeats import Hashes, covered, repeated_windows
+from staykit.llm.repeats import Hashes, covered, repeated_windows, with_spans
 from staykit.llm.suffix_dedup import byte_units
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -60,4 +60,4 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=["row", "n_words", "n_removed", "kept"])
 
     schema = T.StructType([rows.schema["row"], *T._parse_datatype_string("n_words long, n_removed long, kept string").fields])
-    return rows.join(spans, "key", "left").select("row", "text", "spans").mapInArrow(run, schema).select("row.*", "n_words", "n_removed", "kept")
+    return with_spans(rows, spans).mapInArrow(run, schema).select("row.*", "n_words", "n_removed", "kept")

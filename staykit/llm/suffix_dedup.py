@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staykit.llm.batches import bounded
-from staykit.llm.repeats import covered, mixed, repeated_windows
+from staykit.llm.repeats import covered, mixed, repeated_windows, with_spans
 
 BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -57,4 +57,4 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), *sizes, pa.array([x[3] for x in out], pa.binary())], names=["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = T.StructType([rows.schema["row"], *T._parse_datatype_string("n_bytes long, n_removed long, n_spans long, kept binary").fields])
-    return rows.join(spans, "key", "left").select("row", "text", "spans").mapInArrow(run, schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
+    return with_spans(rows, spans).mapInArrow(run, schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")

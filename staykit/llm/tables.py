@@ -1,10 +1,47 @@
-"""Join helpers for tables whose size is only known once they are made."""
+"""Tables that several steps read, and a test that keeps most rows out of a join."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staykit.session import shared_dir
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows as Parquet into the session's shared folder and read them back.
+
+    Smaller than a checkpoint, and Spark knows the table's size when it chooses joins.
+    """
+    path = f"{shared_dir(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def membership(hashes: DataFrame, column: str, bits: int = 26) -> Callable[[Column], Column]:
+    """A test for 64-bit hashes that is true for all values of the column, and for few others.
+
+    It is a bitmap of 2^bits bits (8 MB), however many hashes there are: the more, the more others pass. So it
+    only saves work before an exact join.
+    """
+    word = F.expr(f"cast(shiftright({column} & {(1 << bits) - 1}, 6) as int)").alias("word")
+    bit = F.expr(f"shiftleft(1L, cast({column} & 63 as int))").alias("bit")
+    found = hashes.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bit")).toArrow()
+    bitmap = np.zeros(1 << (bits - 6), np.int64)
+    bitmap[found["word"].to_numpy()] = found["bit"].to_numpy()
+
+    @F.pandas_udf("boolean")
+    def test(values: pd.Series) -> pd.Series:
+        at = values.to_numpy(np.int64) & ((1 << bits) - 1)
+        return pd.Series((bitmap[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return test
+
 
 def small_enough(rows: DataFrame, most_bytes: int = 64 << 20) -> DataFrame:
     """Marks a table for broadcasting if its rows take at most `most_bytes` as text.
