@@ -37,7 +37,9 @@ def let(value: Column, then: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column) -> Column:
     """How many words lie in a run of three words that the text has twice or more.
 
-    Each run's hash is sorted with its place, so equal runs become neighbours.
+    Each run's hash is sorted with its place, so equal runs become neighbours. To sort plain numbers, the place takes the
+    hash's last bits. If different runs agree in the bits left, as may happen in very long texts, hashes and places are
+    sorted as pairs instead.
     """
     places = (1 << 26) - 1
 
@@ -47,12 +49,17 @@ def repeated_words(words: Column) -> Column:
 
     def of_runs(runs: Column) -> Column:
         order = F.sort_array(F.transform(runs, lambda r, i: r.bitwiseAND(F.lit(~places)).bitwiseOR(i.cast("long"))))
-        return let(order, lambda order: let(F.transform(order, lambda x, j: twice(runs, x, F.get(order, j + 1))), lambda pairs: let(F.sort_array(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull())))), covered)))
+        return let(order, lambda order: let(F.transform(order, lambda x, j: twice(runs, x, F.get(order, j + 1))), lambda pairs: let(F.sort_array(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull())))), lambda at: F.when(F.get(at, F.lit(0)) == -1, of_pairs(runs)).otherwise(covered(at)))))
 
     def twice(runs: Column, x: Column, other: Column) -> Column:
         near = x.bitwiseXOR(other).between(0, places)
         at = [y.bitwiseAND(F.lit(places)).cast("int") for y in (x, other)]
-        return F.when(near, F.when(F.get(runs, at[0]) == F.get(runs, at[1]), F.array(*at)))
+        return F.when(near, F.when(F.get(runs, at[0]) == F.get(runs, at[1]), F.array(*at)).otherwise(F.array(F.lit(-1))))
+
+    def of_pairs(runs: Column) -> Column:
+        order = F.sort_array(F.transform(runs, lambda r, i: F.struct(r.alias("run"), i.alias("at"))))
+        pairs = let(order, lambda order: F.transform(order, lambda x, j: F.when(F.get(order, j + 1)["run"] == x["run"], F.array(x["at"], F.get(order, j + 1)["at"]))))
+        return let(F.sort_array(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull())))), covered)
 
     def covered(at: Column) -> Column:
         return F.aggregate(F.transform(at, lambda p, j: F.least(F.lit(3), F.coalesce(F.get(at, j + 1) - p, F.lit(3)))), F.lit(0), lambda a, b: a + b)
