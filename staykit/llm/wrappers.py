@@ -42,6 +42,10 @@ COMMENTS = {"comment", "comments", "reply", "replies", "respond"}
 PROSE = set("address blockquote caption center col colgroup dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre summary table tbody td tfoot th thead tr ul".split())
 
 
+LINES = {"p", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"}
+STATE = re.compile(r"(has|with|without|no|is|show|hide)[^a-z]")
+
+
 @dataclass
 class Token:
     """An opening or closing tag, or a text (its name is then `#`)."""
@@ -72,8 +76,12 @@ def tokens(html: str) -> list[Token]:
 
 
 def words(token: Token) -> set[str]:
-    """The words in an element's class names, id and role."""
-    return set(re.split(r"[^a-z]+", token.marks))
+    """The words in an element's class names, id and role.
+
+    Names like `has-sidebar` tell what a page has, not what the element is. Paragraphs and headings count by whole names alone.
+    """
+    names = [name for name in token.marks.split() if not STATE.match(name)]
+    return set(names if token.name in LINES else re.split(r"[^a-z]+", " ".join(names)))
 
 
 def is_other(token: Token) -> bool:
