@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from staykit.llm.batches import bounded, texts
-from staykit.llm.bpe import WORDS, byte_symbols
+from staykit.llm.bpe import WORDS, Codec, byte_symbols
 
 ID_BYTES = 4
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -29,15 +29,24 @@ SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """Encodes a text with a byte-level BPE tokenizer file, into little-endian unsigned 32-bit ids.
 
-    tiktoken runs the same vocabulary several times faster than the library that the file is for.
+    tiktoken runs the same vocabulary several times faster than the library that the file is for. It gives up on
+    very long white space, which `bpe` encodes instead.
     """
     import tiktoken
 
     spec, to_byte = json.loads(tokenizer_json), byte_symbols()
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(map(to_byte.__getitem__, name)): i for name, i in spec["model"]["vocab"].items() if name not in special}
+    spare = cache(lambda: Codec(tokenizer_json))
     encoding = tiktoken.Encoding("own", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: array("I", encoding.encode(text, allowed_special="all")).tobytes()
+
+    def encode(text: str) -> bytes:
+        try:
+            return array("I", encoding.encode(text, allowed_special="all")).tobytes()
+        except ValueError:
+            return spare().encode([text])[0].astype("<u4").tobytes()
+
+    return encode
 
 
 def place(lengths: list[int], size: int, hidden: int, tries: int = 16) -> list[tuple[int, int, int, int]]:

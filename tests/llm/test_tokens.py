@@ -55,3 +55,10 @@ def test_heavy_documents_are_spread():
     placed = packing.place([90, 90, 10, 10], 100, hidden=1)
     assert {k for piece, _, _, k in placed if piece < 2} == {0, 1}
     assert os.path.exists(tokenizer_path())
+
+
+def test_very_long_white_space_is_packed(spark):
+    text = "a" + " " * 1_000_001
+    ids = Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids
+    pieces = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), tokenizer_path()).orderBy("start").collect()
+    assert np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist() == [*ids, 0]
