@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staykit.llm.batches import bounded
-from staykit.llm.tables import membership, stored
+from staykit.llm.tables import Members, members, stored
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -97,30 +98,35 @@ def blocks(units: np.ndarray, ends: np.ndarray, window: int, gram: int) -> tuple
     return document, first - np.r_[0, ends][document], n, lead, grams[anchor], whole
 
 
-def anchored(docs: DataFrame, units: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], window: int, gram: int) -> DataFrame:
-    """The blocks of all documents (key, text)."""
+def anchored(docs: DataFrame, units: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], window: int, gram: int, anchors: Members | None = None) -> DataFrame:
+    """The blocks of all documents (key, text), or only those around some anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", 1 << 20):
             keys = batch.column("key").to_numpy(zero_copy_only=False)
             row, ends = units(batch.column("text").cast(pa.binary()).to_pylist())
             document, *rest = blocks(row, ends, window, gram)
+            if anchors and len(document):
+                some = anchors.of(rest[3].view(np.int64))
+                document, rest = document[some], [x[some] for x in rest]
             if len(document):
                 yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64) if x.dtype != np.uint64 else x.view(np.int64)) for x in (keys[document], *rest)], names=[c.split()[0] for c in BLOCK.split(", ")])
 
     return docs.where("text is not null").mapInArrow(run, BLOCK)
 
 
+def common(found: DataFrame) -> Members:
+    """The shared strings that several blocks have. Without all other blocks there is little to move."""
+    return members(found.groupBy("shared").count().where("count > 1"), "shared")
+
+
 def judged(found: DataFrame) -> DataFrame:
     """Blocks that repeat or may repeat in part, with two flags: `repeated` and `open`.
 
     An open block meets blocks that share its inner string but not all of it. Of repeated blocks one
-    stands for all in later rounds. Most blocks whose shared string is unique go first, which leaves little
-    to move. Counting goes before joining, so a string that a third of all documents have reaches the
-    joins as one row.
+    stands for all in later rounds. Counting goes before joining, so a string that a third of all
+    documents have reaches the joins as one row.
     """
-    common = membership(found.groupBy("shared").count().where("count > 1"), "shared")
-    found = stored(found.where(common("shared")))
     strings = found.groupBy("shared", "whole").agg(F.count("*").alias("times"), F.min(F.struct("key", "first")).alias("stands"))
     kinds = strings.groupBy("shared").agg(F.count("*").alias("kinds"), F.max("times").alias("most")).where("kinds > 1 or most > 1")
     live = strings.join(kinds, "shared").select("shared", "whole", "times", "stands", (F.col("kinds") > 1).alias("several"))
@@ -155,7 +161,7 @@ def doubtful(docs: DataFrame, found: DataFrame, parts: Callable[[Column], Column
         return F.transform("blocks", lambda b: F.struct(b["first"].alias("first"), b["first"].alias("origin"), b["n"].alias("n"), b["lead"].alias("lead"), b["lead"].alias("reach"), cut(units, b["first"], b["n"] - 1 + window).alias("around")))
 
     blocks_of = stored(blocks_of)
-    docs = docs.where(membership(blocks_of, "key")("key"))
+    docs = docs.where(members(blocks_of, "key").column("key"))
     # The array of one element names the text's units, so that they are taken apart once a text.
     return docs.join(blocks_of, "key").select("key", F.explode(F.transform(F.array(parts(F.col("text"))), surroundings)[0]).alias("b")).select("key", "b.*")
 
@@ -167,11 +173,13 @@ def repeated_windows(docs: DataFrame, units: Callable, parts: Callable[[Column],
     batch of texts. parts and cut: a text's units as a column, and a stretch of them. sizes: windows
     in a block in each later round, down to 1.
     """
-    found = stored(judged(anchored(docs, units, window, gram)))
+    anchors = common(anchored(docs, units, window, gram))
+    found = stored(judged(stored(anchored(docs, units, window, gram, anchors))))
     repeated = found.where("repeated").select("key", "first", "n")
     rounds = stored(doubtful(docs, found, parts, cut, window))
     for size in sizes:
-        found = judged(narrowed(rounds, size, window, cut))
+        found = narrowed(rounds, size, window, cut)
+        found = judged(stored(found.where(common(found).column("shared"))))
         if size > 1:
             found = stored(found)
             still = found.where("open").select("key", "origin", "first", "n", "lead").distinct()
@@ -180,14 +188,20 @@ def repeated_windows(docs: DataFrame, units: Callable, parts: Callable[[Column],
     return stored(repeated.groupBy("key").agg(F.collect_set(F.struct("first", "n")).alias("spans")))
 
 
-def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """Rows (row, text, key) with the spans found for their key, null if there are none.
+def with_spans(rows: DataFrame, spans: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType) -> DataFrame:
+    """What `run` makes of rows (row, text) with the spans found for their key, null if there are none.
 
     Only texts that may have spans are shuffled.
     """
-    some = membership(spans, "key")
-    found = rows.where(some("key")).join(spans, "key", "left").select("row", "text", "spans")
-    return found.unionByName(rows.where(~some("key")).select("row", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")))
+    some, kind = members(spans, "key"), pa.list_(pa.struct([("first", pa.int64()), ("n", pa.int64())]))
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(~some.of(batch.column("key").to_numpy())))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), pa.nulls(batch.num_rows, kind)], names=["row", "text", "spans"])
+
+    found = rows.where(some.column("key")).join(spans, "key", "left").select("row", "text", "spans")
+    return found.mapInArrow(run, schema).unionByName(rows.mapInArrow(lambda batches: run(others(batches)), schema))
 
 
 def covered(spans: list[dict] | None, window: int) -> list[tuple[int, int]]:

@@ -60,4 +60,4 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=["row", "n_words", "n_removed", "kept"])
 
     schema = T.StructType([rows.schema["row"], *T._parse_datatype_string("n_words long, n_removed long, kept string").fields])
-    return with_spans(rows, spans).mapInArrow(run, schema).select("row.*", "n_words", "n_removed", "kept")
+    return with_spans(rows, spans, run, schema).select("row.*", "n_words", "n_removed", "kept")

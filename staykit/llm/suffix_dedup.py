@@ -57,4 +57,4 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), *sizes, pa.array([x[3] for x in out], pa.binary())], names=["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = T.StructType([rows.schema["row"], *T._parse_datatype_string("n_bytes long, n_removed long, n_spans long, kept binary").fields])
-    return with_spans(rows, spans).mapInArrow(run, schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
+    return with_spans(rows, spans, run, schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")

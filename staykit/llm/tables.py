@@ -1,9 +1,8 @@
-"""Tables that several steps read, and a test that keeps most rows out of a join."""
+"""Tables that several steps read, and a filter that keeps most rows out of a join."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -23,24 +22,36 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def membership(hashes: DataFrame, column: str, bits: int = 26) -> Callable[[Column], Column]:
-    """A test for 64-bit hashes that is true for all values of the column, and for few others.
+class Members:
+    """A bitmap of 64-bit hashes: true for all that it was made from, and for few others."""
 
-    It is a bitmap of 2^bits bits (8 MB), however many hashes there are: the more, the more others pass. So it
-    only saves work before an exact join.
+    def __init__(self, bitmap: np.ndarray):
+        self.bitmap = bitmap
+
+    def of(self, values: np.ndarray) -> np.ndarray:
+        at = values & (64 * len(self.bitmap) - 1)
+        return (self.bitmap[at >> 6] >> (at & 63)) & 1 == 1
+
+    def column(self, name: str) -> Column:
+        @F.pandas_udf("boolean")
+        def test(values: pd.Series) -> pd.Series:
+            return pd.Series(self.of(values.to_numpy(np.int64)))
+
+        return test(name)
+
+
+def members(hashes: DataFrame, column: str, bits: int = 26) -> Members:
+    """The values of a column as a bitmap of 2^bits bits (8 MB).
+
+    Its size does not depend on how many there are: the more, the more others pass too. So it only saves
+    work before an exact join.
     """
     word = F.expr(f"cast(shiftright({column} & {(1 << bits) - 1}, 6) as int)").alias("word")
     bit = F.expr(f"shiftleft(1L, cast({column} & 63 as int))").alias("bit")
     found = hashes.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bit")).toArrow()
     bitmap = np.zeros(1 << (bits - 6), np.int64)
     bitmap[found["word"].to_numpy()] = found["bit"].to_numpy()
-
-    @F.pandas_udf("boolean")
-    def test(values: pd.Series) -> pd.Series:
-        at = values.to_numpy(np.int64) & ((1 << bits) - 1)
-        return pd.Series((bitmap[at >> 6] >> (at & 63)) & 1 == 1)
-
-    return test
+    return Members(bitmap)
 
 
 def small_enough(rows: DataFrame, most_bytes: int = 64 << 20) -> DataFrame:

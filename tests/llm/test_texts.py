@@ -122,3 +122,27 @@ def test_each_speaker_is_the_assistant_once(spark):
         (1, "bob", 0, "system", None, False), (1, "bob", 1, "user", "ann", False), (1, "bob", 2, "assistant", None, True), (1, "bob", 3, "user", None, False),
     ]
     assert found[2].rendered[found[2].train_from :] == "Hi" + chat.CLOSE
+
+
+def test_runs_whose_hashes_agree_in_their_first_bits(spark):
+    # Made-up words: two different runs of three have hashes with the same first 38 bits.
+    text = "w204464 m n p q w390773 m n r s w204464 m n"
+    rows = spark.createDataFrame([(text,), (f"{text} p q w",)], "text string")
+    found = rows.select(quality.repeated_words(F.split("text", " ")).alias("n")).collect()
+    assert [r.n for r in found] == [6, base_counts(f"{text} p q w")[-1]]
+
+
+def test_a_task_with_a_single_labelled_text(spark):
+    rows = [("the cat sat on the mat " * 9, "en"), ("le chat est sur le tapis " * 9, "fr"), ("the dog ran " * 400_000, "en")]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    assert {(r.lang, r.lang_pred) for r in language_id.identify(docs, docs).collect()} == {("en", "en"), ("fr", "fr")}
+
+
+def test_marks_that_do_not_name_the_element(spark):
+    # Made-up pages of one site, with different texts in the same frame.
+    def page(n):
+        story = f"<h1>Title {n}</h1><p class='social-history'>She was {n} then.</p><p>It took {n} years.</p>"
+        return f"<html><body><div class='site has-sidebar'><div class='sidebar'>Links</div><div class='body'>{story}</div></div></body></html>"
+
+    pages = spark.createDataFrame([(n, f"https://a.example/{n}", page(n)) for n in range(12)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in wrappers.main_text(pages).collect()} == {n: f"Title {n}\nShe was {n} then.\nIt took {n} years." for n in range(12)}
