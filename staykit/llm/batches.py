@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
-CHARS_AT_ONCE = 4 << 20
+CHARS_AT_ONCE = 1 << 20
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, most: int = CHARS_AT_ONCE) -> Iterator[pa.RecordBatch]:
