@@ -102,7 +102,7 @@ def anchored(docs: DataFrame, units: Callable[[list[bytes]], tuple[np.ndarray, n
     """The blocks of all documents (key, text), or only those around some anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 1 << 20):
+        for batch in bounded(batches, "text", 1 << 18):
             keys = batch.column("key").to_numpy(zero_copy_only=False)
             row, ends = units(batch.column("text").cast(pa.binary()).to_pylist())
             document, *rest = blocks(row, ends, window, gram)

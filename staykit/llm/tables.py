@@ -40,8 +40,8 @@ class Members:
         return test(name)
 
 
-def members(hashes: DataFrame, column: str, bits: int = 26) -> Members:
-    """The values of a column as a bitmap of 2^bits bits (8 MB).
+def members(hashes: DataFrame, column: str, bits: int = 24) -> Members:
+    """The values of a column as a bitmap of 2^bits bits (2 MB).
 
     Its size does not depend on how many there are: the more, the more others pass too. So it only saves
     work before an exact join.
