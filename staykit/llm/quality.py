@@ -1,8 +1,8 @@
 """Quality rules for documents: counts that show broken text, and how far it is from usual prose.
 
-Everything here is a DataFrame expression. A text's characters fall into classes and its words into
-the function words of several languages; both histograms are compared with those of each language in
-the corpus by the Jensen-Shannon distance.
+Everything here is a DataFrame expression. Each language's common words are learned from the corpus. A
+text's characters fall into classes and its words into common and other ones; both histograms are
+compared with those of each language by the Jensen-Shannon distance.
 """
 
 from __future__ import annotations
@@ -14,19 +14,13 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Frequent function words of each language.
-FUNCTION_WORDS = {
-    "de": "der die das und ist von mit den zu ein eine nicht auf sich für als auch dem des im",
-    "en": "the of and to in is that it for was on are with as be this by at or from",
-    "es": "el la de que y en un los se del las por con una su para es al lo como",
-    "fr": "le la les de des et un une est dans que qui pour du au pas sur par avec ce",
-}
-
 SYMBOL = "[#*$%&|<>]"
 #: What is not an upper-case letter, and what is no mark of usual prose.
 NOT_UPPER, NOT_MARK = r"[^\p{Lu}]+", r"[^.,;:'\"()?-]+"
-#: Bins of the two histograms: space, symbols, upper case, marks and the rest; each language and the rest.
-BINS = 5, len(FUNCTION_WORDS) + 1
+#: Classes of characters: space, symbols, upper case, marks and the rest.
+CLASSES = 5
+#: How many words a language's histogram has in each of its bins, from the most common word on; all others share the last bin.
+BANDS = 6, 18
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -80,16 +74,39 @@ def counts(text: Column, words: Column) -> dict[str, Column]:
     return {name: count.cast("long") for name, count in found.items()}
 
 
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """For each language of `docs` (usual_for, text): the words that most of its texts have, most common first.
+
+    Words are counted in lower case, once a text. Each task passes on only its own most common ones of those it has
+    added up, so the largest language is not ranked in one task.
+    """
+    words = F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))
+    counted = docs.where("usual_for is not null").select("usual_for", F.explode(words).alias("word")).where("word <> ''").groupBy("usual_for", "word").agg(F.count("*").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("usual_for").orderBy(F.desc("n"), "word"))
+    found: dict[str, list[str]] = {}
+    for row in counted.withColumn("rank", rank).where(F.col("rank") <= sum(BANDS)).orderBy("usual_for", "rank").collect():
+        found.setdefault(row.usual_for, []).append(row.word)
+    return found
+
+
 def among(words: Column, listed: list[str]) -> Column:
     """How many of the words are listed."""
-    return F.size(F.filter(words, lambda word: word.isin(listed)))
+    return F.size(F.filter(words, lambda word: word.isin(listed))) if listed else F.lit(0)
 
 
-def histograms(text: Column, words: Column, word_chars: Column, n_symbols: Column) -> Column:
-    """The shares of a text's characters in each class, and of its words among each language's function words."""
+def character_shares(text: Column, word_chars: Column, n_symbols: Column) -> Column:
+    """The shares of a text's characters in each class."""
     upper, marks = (F.length(F.regexp_replace(text, F.lit(other), F.lit(""))) for other in (NOT_UPPER, NOT_MARK))
-    common = let(F.transform(words, lambda word: F.lower(word)), lambda lower: F.array(*(among(lower, listed.split()) for listed in FUNCTION_WORDS.values())))
-    return F.array(shares(F.array(F.length(text) - word_chars, n_symbols, upper.cast("long"), marks.cast("long")), F.length(text)), shares(common, F.size(words)))
+    return shares(F.array(F.length(text) - word_chars, n_symbols, upper.cast("long"), marks.cast("long")), F.length(text))
+
+
+def word_shares(words: Column, common: list[list[str]]) -> Column:
+    """For each language's common words: the shares of a text's words in each of its bins."""
+    known = sorted({word for own in common for word in own})
+    if not common:
+        return F.array().cast("array<array<double>>")
+    lower = F.filter(F.transform(words, lambda word: F.lower(word)), lambda word: word.isin(known))
+    return let(lower, lambda own: F.array(*(shares(F.array(among(own, x[: BANDS[0]]), among(own, x[BANDS[0] :])), F.size(words)) for x in common)))
 
 
 def shares(counts: Column, total: Column) -> Column:
@@ -121,39 +138,43 @@ def medians(shares: DataFrame, cells: int = 10_000) -> DataFrame:
     return near.withColumn("before", before).where(middle(F.col("before"), F.col("n"))).groupBy("usual_for", "bin").agg(F.avg("share").alias("median"))
 
 
-def usual_histograms(measured: DataFrame) -> list[list[list[float]]]:
-    """For each language: the median share of every bin over its texts that pass the base rules."""
+def usual_histograms(measured: DataFrame, languages: list[str]) -> dict[str, tuple[list[float], list[float]]]:
+    """For each language: the median share of every class and of its own common words, over its texts that pass the base rules."""
     passed = measured.where("usual_for is not null and not base_failed")
+    own = F.get("word_shares", F.array_position(F.array(*map(F.lit, languages)), F.col("usual_for")).cast("int") - 1)
     found: dict[str, list[float]] = {}
-    for row in medians(passed.select("usual_for", F.posexplode(F.flatten("histograms")).alias("bin", "share"))).collect():
-        found.setdefault(row.usual_for, [0.0] * sum(BINS))[row.bin] = row.median
-    parts = [(found[lang][: BINS[0]], found[lang][BINS[0] :]) for lang in sorted(found)]
-    return [[[x / (sum(part) or 1) for x in part] for part in both] for both in parts]
+    for row in medians(passed.select("usual_for", F.posexplode(F.concat("character_shares", own)).alias("bin", "share"))).collect():
+        found.setdefault(row.usual_for, [0.0] * (CLASSES + len(BANDS) + 1))[row.bin] = row.median
+    whole = lambda part: [x / (sum(part) or 1) for x in part]
+    return {lang: (whole(bins[:CLASSES]), whole(bins[CLASSES:])) for lang, bins in found.items()}
 
 
-def judge(docs: DataFrame, keep: list[str], least_words: int = 50, most_repeated: int = 50, most_distance: float = 0.37) -> DataFrame:
+def judge(docs: DataFrame, keep: list[str], least_words: int = 50, most_repeated: int = 50, most_distance: float = 0.27) -> DataFrame:
     """The columns `keep` of `docs` (text, lang) with quality counts, `base_failed`, `distance` and `kept`.
 
     base_failed: fewer than `least_words` words, or more than `most_repeated` percent of them in runs
     of three words that the text repeats. distance: from the nearest language's usual text, as the
-    larger Jensen-Shannon distance of its character classes and its function words. The usual text has
-    the median share of each bin over all rows of a `lang` that pass the base rules. kept: neither base_failed nor farther than `most_distance`. Where no
-    such row has a language, nothing is far. A null text has no words and so fails. Kept columns named
-    like an added one are replaced. What is measured is written to the session's checkpoint folder once,
-    with the kept columns.
+    larger Jensen-Shannon distance of its character classes and its common words. The usual text has
+    the median share of each bin over all rows of a `lang` that pass the base rules. kept: neither
+    base_failed nor farther than `most_distance`. Where no such row has a language, nothing is far. A
+    null text has no words and so fails. Kept columns named like an added one are replaced. What is
+    measured is written to the session's checkpoint folder once, with the kept columns.
     """
     added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept")
     keep = [c for c in keep if c not in added]
     text = F.coalesce("text", F.lit(""))
+    common = common_words(docs.select(F.col("lang").alias("usual_for"), text.alias("text")))
+    languages = list(common)
     split = docs.select(F.struct(*keep).alias("row"), F.col("lang").alias("usual_for"), text.alias("text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"))
     measured = split.select("row", "usual_for", "text", "words", *(c.alias(name) for name, c in counts(F.col("text"), F.col("words")).items()))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    measured = measured.select("row", "usual_for", *added[:5], failed.alias("base_failed"), histograms(*map(F.col, ("text", "words", "word_chars", "n_symbols"))).alias("histograms")).checkpoint()
-    usual = usual_histograms(measured)
-    known = F.array(*(F.array(*(F.array(*map(F.lit, part)) for part in language)) for language in usual))
+    histograms = character_shares(*map(F.col, ("text", "word_chars", "n_symbols"))), word_shares(F.col("words"), list(common.values()))
+    measured = measured.select("row", "usual_for", *added[:5], failed.alias("base_failed"), histograms[0].alias("character_shares"), histograms[1].alias("word_shares")).checkpoint()
+    usual = usual_histograms(measured, languages) if common else {}
 
-    def distance(own: Column) -> Column:
-        return F.array_min(F.transform(known, lambda other: F.greatest(jensen_shannon(own[0], other[0]), jensen_shannon(own[1], other[1]))))
+    def distance(language: str) -> Column:
+        both = zip((F.col("character_shares"), F.get("word_shares", F.lit(languages.index(language)))), usual[language], strict=True)
+        return F.greatest(*(jensen_shannon(own, F.array(*map(F.lit, other))) for own, other in both))
 
-    far = distance(F.col("histograms")) if usual else F.lit(0.0)
+    far = F.array_min(F.array(*map(distance, usual))) if usual else F.lit(0.0)
     return measured.select("row.*", *added[:6], far.alias("distance")).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= most_distance))

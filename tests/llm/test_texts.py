@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -41,6 +42,17 @@ def test_every_language_has_its_own_usual_text(spark):
     assert found.where("kept").count() == 201
 
 
+def test_texts_in_no_language_are_rejected(spark, sf0001):
+    # Made-up texts: rows of consonants, and a fifth language with common words of its own.
+    pick = random.Random(3)
+    noise = [(-k, " ".join("".join(pick.choices("bcdfghjklmnpqrstvwxz", k=pick.randint(2, 9))) for _ in range(120)), None) for k in range(1, 31)]
+    fifth = [(-k, " ".join(pick.choice(["ja", "ni", "on", "ei", "se", "talo" + pick.choice("aeiouy") * 2, "vesi" + pick.choice("aeiouy")]) + pick.choice(["", "", "", ".", ","]) for _ in range(120)), "fi") for k in range(101, 141)]
+    docs = documents(spark, sf0001).select("doc_id", "text", "lang").unionAll(spark.createDataFrame(noise + fifth, "doc_id long, text string, lang string"))
+    found = {r.doc_id: r.kept for r in quality.judge(docs, keep=["doc_id"]).where("doc_id < 0 and not base_failed").collect()}
+    assert {k for k, kept in found.items() if not kept} == set(range(-30, 0))
+    assert len(found) > 60
+
+
 def test_medians_are_exact(spark):
     draw = np.random.default_rng(2)
     shares = {("en", 0): draw.random(501), ("en", 1): draw.random(500) / 5000, ("de", 0): np.array([0.0, 1.0]), ("de", 1): np.repeat([0.25, 0.5], [3, 2])}
