@@ -61,16 +61,44 @@ def likeness(a: str, b: str) -> Column:
 
 
 def search(wanted: DataFrame, prints: DataFrame, radius: int = 3) -> DataFrame:
-    """All (wanted, found) pairs of fingerprints that differ in at most `radius` bits.
+    """All (wanted, found) pairs of fingerprints that differ in at most `radius` bits, and how many `rows` have the found one.
 
-    Both tables have a column `fingerprint`; repeats count once. Tables that each compare some blocks
-    of bits bring the pairs together, so nothing within the radius is missed.
+    Both tables have a column `fingerprint`; repeated ones are counted first. Tables that each compare some
+    blocks of bits bring the pairs together, so nothing within the radius is missed. A pair that several
+    tables bring together is taken from the first of them.
     """
-    wanted, prints = (x.select("fingerprint").where("fingerprint is not null").distinct() for x in (wanted, prints))
-    masks = table_masks(radius, prints.count())
+    wanted = wanted.select("fingerprint").where("fingerprint is not null").distinct()
+    prints = prints.where("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("rows"))
+    masks = table_masks(radius, prints.count(), bucket=256)
 
-    def keyed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.col("fingerprint").alias(name), F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(signed(m))) for m in masks))).alias("table", "bits"))
+    def keyed(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        return rows.select(F.col("fingerprint").alias(name), *more, F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(signed(m))) for m in masks))).alias("table", "bits"))
 
-    pairs = keyed(wanted, "wanted").join(keyed(prints, "found"), ["table", "bits"])
-    return pairs.where(F.bit_count(F.col("wanted").bitwiseXOR(F.col("found"))) <= radius).select("wanted", "found").distinct()
+    a, b = keyed(wanted, "wanted").alias("a"), keyed(prints, "found", "rows").alias("b")
+    differ = F.col("wanted").bitwiseXOR(F.col("found"))
+    first = F.coalesce(*(F.when(differ.bitwiseAND(F.lit(signed(m))) == 0, F.lit(k)) for k, m in enumerate(masks)))
+    same = (F.col("a.table") == F.col("b.table")) & (F.col("a.bits") == F.col("b.bits"))
+    return a.join(b, same & (F.bit_count(differ) <= radius) & (first == F.col("a.table"))).select("wanted", "found", "rows")
+
+
+def count_near(wanted: DataFrame, docs: DataFrame, radius: int = 3) -> DataFrame:
+    """For each row of `wanted` (doc_id, fingerprint): how many other rows of `docs` are within `radius` bits, as `n_near`.
+
+    `wanted` is a part of `docs`. Rows without a fingerprint are left out; rows that share an id get one result.
+    """
+    found = search(wanted, docs, radius).groupBy("wanted").agg((F.sum("rows") - 1).alias("n_near"))
+    return wanted.join(found, F.col("fingerprint") == F.col("wanted")).groupBy("doc_id").agg(F.max("n_near").alias("n_near"))
+
+
+def compare(docs: DataFrame) -> DataFrame:
+    """Fingerprints of documents (doc_id, next_id, text, edited) beside those of an edited copy and of the next document.
+
+    near_edited and near_next tell how like those two are, from 0 to 1. n_near is how many other documents are within three
+    bits; it is worked out for ids divisible by 20 and null for the rest. If ids repeat, the next document is any one of its id.
+    """
+    both = add_fingerprints(docs, {"fingerprint": "text", "edited_fingerprint": "edited"})
+    prints = both.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint").checkpoint()
+    following = prints.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
+    near = count_near(prints.where("doc_id % 20 = 0").select("doc_id", "fingerprint"), prints)
+    likes = likeness("fingerprint", "edited_fingerprint").alias("near_edited"), likeness("fingerprint", "next_fingerprint").alias("near_next")
+    return prints.join(following, "next_id").join(near, "doc_id", "left").select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", *likes, "n_near")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -107,25 +108,48 @@ def nearby(prints: np.ndarray, ends: np.ndarray, radius: int) -> np.ndarray:
     return root(parent, np.arange(n))
 
 
-def near_links(prints: DataFrame, radius: int) -> DataFrame:
+def in_parts(rows: DataFrame, most: int) -> DataFrame:
+    """Each row (id, fingerprint, table, bucket) with the `part` in which it is compared.
+
+    A bucket is one part. One with more than `most` rows is dealt into blocks, and each two of them are a part, so no task
+    compares a large bucket alone.
+    """
+    large = rows.groupBy("table", "bucket").agg(F.ceil(F.count("*") / most).cast("int").alias("blocks")).where("blocks > 1")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("own"))
+    pairs = F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.transform(others, lambda k: F.xxhash64(F.least(k, "own"), F.greatest(k, "own"))))
+    dealt = rows.join(large, ["table", "bucket"], "left").withColumn("own", own).select("id", "fingerprint", "table", "bucket", F.explode(pairs).alias("pair"))
+    return dealt.select("id", "fingerprint", F.xxhash64("table", "bucket", "pair").alias("part"))
+
+
+def near_links(prints: DataFrame, radius: int, most: int = 1 << 15) -> DataFrame:
     """Links (a, b) that connect all rows (id, fingerprint) whose fingerprints differ in at most `radius` bits.
 
-    Where many rows are near each other, each gets one link to their first row, not one to each.
+    Where many rows are near each other, each gets one link to their first row, not one to each. A task holds
+    a few parts of up to about 2 * `most` rows at once.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (some := [b for b in batches if b.num_rows]):
-            return
-        rows = pa.Table.from_batches(some)
-        ids, bits, table, bucket = (rows.column(c).to_numpy() for c in ("id", "fingerprint", "table", "bucket"))
-        new = np.flatnonzero((table[1:] != table[:-1]) | (bucket[1:] != bucket[:-1])) + 1
-        ends = np.repeat(np.r_[new, len(ids)], np.diff(np.r_[0, new, len(ids)]))
-        to = nearby(bits.view(np.uint64), ends, radius)
+    def links(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        ids, bits = (rows.column(c).to_numpy() for c in ("id", "fingerprint"))
+        to = nearby(bits.view(np.uint64), np.repeat(np.r_[starts[1:], len(ids)], np.diff(np.r_[starts, len(ids)])), radius)
         moved = np.flatnonzero(to != np.arange(len(ids)))
-        yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[to[moved]])], names=["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[to[moved]])], names=["a", "b"])
 
-    spread = in_tables(prints, radius).repartition("table", "bucket").sortWithinPartitions("table", "bucket", "id")
-    return spread.mapInArrow(run, "a long, b long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            held += [batch] if batch else []
+            if held and (batch is None or sum(map(len, held)) > 8 * most):
+                rows = pa.Table.from_batches(held)
+                part = rows.column("part").to_numpy()
+                starts = np.r_[0, np.flatnonzero(part[1:] != part[:-1]) + 1]
+                if batch is None:
+                    yield links(rows, starts)
+                elif len(starts) > 1:  # the last part may go on in the next batch
+                    yield links(rows.slice(0, starts[-1]), starts[:-1])
+                    held = rows.slice(starts[-1]).to_batches()
+
+    return in_parts(in_tables(prints, radius), most).repartition("part").sortWithinPartitions("part", "id").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:

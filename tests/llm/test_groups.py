@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from staykit.llm.components import components
-from staykit.llm.fingerprints import add_fingerprints, search
-from staykit.llm.simhash_near_dups import near_duplicates
+from staykit.llm.fingerprints import add_fingerprints, compare, search
+from staykit.llm.hamming import in_tables
+from staykit.llm.simhash_near_dups import in_parts, near_duplicates, near_links
 
 
 def smallest_reachable(nodes, near):
@@ -61,8 +63,28 @@ def test_search_finds_all_within_the_radius(spark):
     prints = [pick.getrandbits(63) for _ in range(60)]
     prints += [p ^ sum(1 << pick.randrange(63) for _ in range(k)) for p in prints for k in (1, 3, 5)]
     wanted = spark.createDataFrame([(p,) for p in prints[:60]], "fingerprint long")
-    found = {tuple(r) for r in search(wanted, spark.createDataFrame([(p,) for p in prints], "fingerprint long"), 3).collect()}
-    assert found == {(a, b) for a in prints[:60] for b in prints if (a ^ b).bit_count() <= 3}
+    found = sorted(map(tuple, search(wanted, spark.createDataFrame([(p,) for p in [*prints, *prints[:5], None]], "fingerprint long"), 3).collect()))
+    assert found == sorted((a, b, prints[:5].count(b) + 1) for a in prints[:60] for b in prints if (a ^ b).bit_count() <= 3)
+
+
+def test_near_documents_are_counted(spark):
+    # Made-up texts: ids from 0 to 39 in two groups of copies, and one text alone.
+    texts = ["a common text with a few words", "quite another story told elsewhere"]
+    rows = [(k, (k + 1) % 42, texts[k % 4 == 0], "x") for k in range(40)] + [(40, 41, "alone here", None), (41, 0, None, "")]
+    found = {r.doc_id: r for r in compare(spark.createDataFrame(rows, "doc_id long, next_id long, text string, edited string")).collect()}
+    assert {k: r.n_near for k, r in found.items() if r.n_near is not None} == {0: 9, 20: 9, 40: 0}
+    assert len(found) == 42 and found[1].near_next == 1 and found[40].near_edited < 1
+
+
+def test_large_buckets_are_compared_in_several_tasks(spark):
+    pick = random.Random(6)
+    prints = sorted({sum(1 << b for b in pick.sample(range(40, 63), 5)) for _ in range(900)})
+    rows = spark.createDataFrame(list(enumerate(prints)), "id long, fingerprint long")
+    parts = in_parts(in_tables(rows, 3), 50).groupBy("part").agg(F.count("*").alias("n")).toPandas().n
+    assert len(parts) > 100 and parts.max() < 200
+    found = {r.node: r.component for r in components(near_links(rows, 3, 50)).collect()}
+    wanted = smallest_reachable(range(len(prints)), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
+    assert {k: found.get(k, k) for k in wanted} == wanted
 
 
 def test_equal_texts_have_equal_fingerprints(spark):
