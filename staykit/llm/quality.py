@@ -19,8 +19,8 @@ SYMBOL = "[#*$%&|<>]"
 NOT_UPPER, NOT_MARK = r"[^\p{Lu}]+", r"[^.,;:'\"()?-]+"
 #: Classes of characters: space, symbols, upper case, marks and the rest.
 CLASSES = 5
-#: How many words a language's histogram has in each of its bins, from the most common word on; all others share the last bin.
-BANDS = 6, 18
+#: How many words of each language count as common.
+COMMON = 24
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -84,29 +84,21 @@ def common_words(docs: DataFrame) -> dict[str, list[str]]:
     counted = docs.where("usual_for is not null").select("usual_for", F.explode(words).alias("word")).where("word <> ''").groupBy("usual_for", "word").agg(F.count("*").alias("n"))
     rank = F.row_number().over(Window.partitionBy("usual_for").orderBy(F.desc("n"), "word"))
     found: dict[str, list[str]] = {}
-    for row in counted.withColumn("rank", rank).where(F.col("rank") <= sum(BANDS)).orderBy("usual_for", "rank").collect():
+    for row in counted.withColumn("rank", rank).where(F.col("rank") <= COMMON).orderBy("usual_for", "rank").collect():
         found.setdefault(row.usual_for, []).append(row.word)
     return found
 
 
-def among(words: Column, listed: list[str]) -> Column:
-    """How many of the words are listed."""
-    return F.size(F.filter(words, lambda word: word.isin(listed))) if listed else F.lit(0)
-
-
 def character_shares(text: Column, word_chars: Column, n_symbols: Column) -> Column:
     """The shares of a text's characters in each class."""
     upper, marks = (F.length(F.regexp_replace(text, F.lit(other), F.lit(""))) for other in (NOT_UPPER, NOT_MARK))
     return shares(F.array(F.length(text) - word_chars, n_symbols, upper.cast("long"), marks.cast("long")), F.length(text))
 
 
-def word_shares(words: Column, common: list[list[str]]) -> Column:
-    """For each language's common words: the shares of a text's words in each of its bins."""
-    known = sorted({word for own in common for word in own})
-    if not common:
-        return F.array().cast("array<array<double>>")
-    lower = F.filter(F.transform(words, lambda word: F.lower(word)), lambda word: word.isin(known))
-    return let(lower, lambda own: F.array(*(shares(F.array(among(own, x[: BANDS[0]]), among(own, x[BANDS[0] :])), F.size(words)) for x in common)))
+def common_counts(words: Column, common: list[list[str]]) -> Column:
+    """For each language's common words: how many of a text's words are among them."""
+    among = lambda lower, own: F.size(F.filter(lower, lambda word: word.isin(own)))
+    return let(F.transform(words, lambda word: F.lower(word)), lambda lower: F.array(*(among(lower, own) for own in common)))
 
 
 def shares(counts: Column, total: Column) -> Column:
@@ -144,7 +136,7 @@ def usual_histograms(measured: DataFrame, languages: list[str]) -> dict[str, tup
     own = F.get("word_shares", F.array_position(F.array(*map(F.lit, languages)), F.col("usual_for")).cast("int") - 1)
     found: dict[str, list[float]] = {}
     for row in medians(passed.select("usual_for", F.posexplode(F.concat("character_shares", own)).alias("bin", "share"))).collect():
-        found.setdefault(row.usual_for, [0.0] * (CLASSES + len(BANDS) + 1))[row.bin] = row.median
+        found.setdefault(row.usual_for, [0.0] * (CLASSES + 2))[row.bin] = row.median
     whole = lambda part: [x / (sum(part) or 1) for x in part]
     return {lang: (whole(bins[:CLASSES]), whole(bins[CLASSES:])) for lang, bins in found.items()}
 
@@ -168,8 +160,10 @@ def judge(docs: DataFrame, keep: list[str], least_words: int = 50, most_repeated
     split = docs.select(F.struct(*keep).alias("row"), F.col("lang").alias("usual_for"), text.alias("text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"))
     measured = split.select("row", "usual_for", "text", "words", *(c.alias(name) for name, c in counts(F.col("text"), F.col("words")).items()))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    histograms = character_shares(*map(F.col, ("text", "word_chars", "n_symbols"))), word_shares(F.col("words"), list(common.values()))
-    measured = measured.select("row", "usual_for", *added[:5], failed.alias("base_failed"), histograms[0].alias("character_shares"), histograms[1].alias("word_shares")).checkpoint()
+    characters = character_shares(*map(F.col, ("text", "word_chars", "n_symbols")))
+    found = common_counts(F.col("words"), list(common.values())) if common else F.array().cast("array<int>")
+    measured = measured.select("row", "usual_for", *added[:5], failed.alias("base_failed"), characters.alias("character_shares"), found.alias("common_counts")).checkpoint()
+    measured = measured.withColumn("word_shares", F.transform("common_counts", lambda own: shares(F.array(own), F.col("n_words"))))
     usual = usual_histograms(measured, languages) if common else {}
 
     def distance(language: str) -> Column:
